@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 MONEY = DecimalType(18, 2)
-ZERO = F.lit(Decimal("0.00")).cast(MONEY)
+
+
+def zero() -> Column:
+    """0.00 as money."""
+    return F.lit(Decimal("0.00")).cast(MONEY)
 
 
 def money(c: Column) -> Column:
@@ -22,12 +26,12 @@ def money(c: Column) -> Column:
 
 def zsum(c: Column) -> Column:
     """Sum that is 0.00 over no rows (or only nulls)."""
-    return F.coalesce(F.sum(c), ZERO).cast(MONEY)
+    return F.coalesce(F.sum(c), zero()).cast(MONEY)
 
 
 def z(c: Column) -> Column:
     """A money term with null read as zero."""
-    return F.coalesce(c, ZERO)
+    return F.coalesce(c, zero())
 
 
 def ratio(num: Column, den: Column) -> Column:

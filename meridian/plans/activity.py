@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.dates import (DEFAULT_MARKET_ZONES, as_date, local_date, lookup, month_start,
                                       week_start)
-from meridian.functions.money import MONEY, ZERO, ratio, z, zsum
+from meridian.functions.money import MONEY, zero, ratio, z, zsum
 from meridian.operators.relational import date_spine, dedupe_copies
 from meridian.sources.tables import load
 
@@ -138,7 +138,7 @@ def daily_game_stats(rounds: DataFrame, zones: Mapping[int, str] | None = None)
     task's rows map-side before its own shuffle.  A push returns the stake.
     """
     r = counted_rounds(rounds, zones)
-    win = F.coalesce(F.col("win"), F.when(F.col("outcome") == "push", F.col("stake")), ZERO)
+    win = F.coalesce(F.col("win"), F.when(F.col("outcome") == "push", F.col("stake")), zero())
     out = r.groupBy("market", "player_id", "day", "game_type").agg(
         F.count("*").alias("bets"), zsum(F.col("stake")).alias("handle"),
         zsum(F.col("bonus_stake")).alias("bonus_handle"), zsum(win).alias("wins"),
@@ -170,8 +170,8 @@ def daily_cash_flow(wallet: DataFrame, zones: Mapping[int, str] | None = None) -
 
 def daily_facts(cash: DataFrame, games: DataFrame) -> DataFrame:
     """Cash flow and game statistics (summed over game types) per player and day, zero-filled."""
-    zero_cash = {c: (F.lit(0).cast("long") if c in COUNT_METRICS else ZERO) for c in CASH_METRICS}
-    zero_game = {c: (F.lit(0).cast("long") if c in COUNT_METRICS else ZERO) for c in GAME_METRICS}
+    zero_cash = {c: (F.lit(0).cast("long") if c in COUNT_METRICS else zero()) for c in CASH_METRICS}
+    zero_game = {c: (F.lit(0).cast("long") if c in COUNT_METRICS else zero()) for c in GAME_METRICS}
     keys = ["market", "player_id", "day"]
     c = cash.select(*keys, *CASH_METRICS).withColumns(zero_game)
     g = games.select(*keys, *GAME_METRICS).withColumns(zero_cash)
@@ -424,7 +424,7 @@ def promo_outcomes(rounds: DataFrame, zones=None) -> DataFrame:
     r = dedupe_copies(rounds, ["round_id"]).filter(F.col("bonus_stake") > 0)
     o = F.col("outcome")
     settle = (F.when(o == "void", "void").when(o == "open", "open").when(o == "push", "no boost")
-              .when(F.coalesce(F.col("adjustment"), ZERO) != 0, "discrepancy")
+              .when(F.coalesce(F.col("adjustment"), zero()) != 0, "discrepancy")
               .when((o == "won") & (F.col("win") < F.col("stake")), "cashed out")
               .otherwise(o))
     r = r.withColumn("settlement", settle).withColumn(
@@ -447,13 +447,13 @@ def free_bet_flow(issued: DataFrame, bets: DataFrame) -> DataFrame:
     (player_id, day, stake, payout) of free bets placed.
     """
     amount = F.get_json_object(F.col("promo_json"), "$.amount").try_cast(MONEY)
-    iss = issued.select("player_id", "day", F.lit(1).alias("issued"), F.coalesce(amount, ZERO).alias("issued_amount"),
-                        F.lit(0).alias("placed"), ZERO.alias("placed_amount"), F.lit(0).alias("won"),
-                        ZERO.alias("won_amount"))
-    bt = bets.select("player_id", "day", F.lit(0).alias("issued"), ZERO.alias("issued_amount"),
+    iss = issued.select("player_id", "day", F.lit(1).alias("issued"), F.coalesce(amount, zero()).alias("issued_amount"),
+                        F.lit(0).alias("placed"), zero().alias("placed_amount"), F.lit(0).alias("won"),
+                        zero().alias("won_amount"))
+    bt = bets.select("player_id", "day", F.lit(0).alias("issued"), zero().alias("issued_amount"),
                      F.lit(1).alias("placed"), F.col("stake").cast(MONEY).alias("placed_amount"),
                      (F.col("payout") > 0).cast("int").alias("won"),
-                     F.coalesce(F.col("payout").cast(MONEY), ZERO).alias("won_amount"))
+                     F.coalesce(F.col("payout").cast(MONEY), zero()).alias("won_amount"))
     return iss.unionByName(bt).groupBy("player_id", "day").agg(
         *[F.sum(c).cast("long").alias(c) for c in ("issued", "placed", "won")],
         *[zsum(F.col(c)).alias(c) for c in ("issued_amount", "placed_amount", "won_amount")])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.dates import as_date
 from meridian.functions.keys import last8_stripped, memo_trace, strip_zeros, variants
-from meridian.functions.money import MONEY, ZERO, ratio, zsum
+from meridian.functions.money import MONEY, zero, ratio, zsum
 from meridian.sources.tables import load
 
 CUTOVER = "2023-08-29"
@@ -54,7 +54,7 @@ def unify_deposits(deposits: DataFrame, cutover=CUTOVER) -> DataFrame:
     rows = deposits.filter(keep).dropDuplicates(["key"])
     zeroed = F.col("bank_code").isin(*NON_REVENUE_CODES) | F.coalesce(
         F.col("memo").startswith(SUMMARY_PREFIX), F.lit(False))
-    return rows.withColumn("counted_amount", F.when(zeroed, ZERO).otherwise(F.col("amount")).cast(MONEY))
+    return rows.withColumn("counted_amount", F.when(zeroed, zero()).otherwise(F.col("amount")).cast(MONEY))
 
 
 def with_trace(deposits: DataFrame) -> DataFrame:
@@ -253,15 +253,15 @@ def _match_rows(eob: DataFrame, patient: DataFrame, wires: DataFrame, crosswalk:
         eob.select("key", F.lit("remittance").alias("source"), "tier", F.col("batch_id").cast("string").alias("item"),
                    F.col("paid_total").alias("posted"), F.col("adjustment_total").alias("adjustment")),
         patient.select("key", F.lit("payment").alias("source"), "tier", F.col("reference").alias("item"),
-                       F.col("payment_total").alias("posted"), ZERO.alias("adjustment")),
+                       F.col("payment_total").alias("posted"), zero().alias("adjustment")),
         wires.select("key", F.lit("wire").alias("source"), F.lit(None).cast("int").alias("tier"),
                      F.col("payment_id").cast("string").alias("item"), F.col("payment_amount").alias("posted"),
-                     ZERO.alias("adjustment")),
+                     zero().alias("adjustment")),
     ]
     if crosswalk is not None:
         rows.append(crosswalk.select("key", F.lit("crosswalk").alias("source"), F.lit(None).cast("int").alias("tier"),
                                      F.col("batch_id").cast("string").alias("item"),
-                                     F.col("paid_total").alias("posted"), ZERO.alias("adjustment")))
+                                     F.col("paid_total").alias("posted"), zero().alias("adjustment")))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
