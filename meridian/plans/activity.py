@@ -111,7 +111,7 @@ def player_tiers(players: DataFrame, as_of=AS_OF, change_date="2024-01-01",
                  old_threshold: int = 8, new_threshold: int = 5, cap: int = 10) -> DataFrame:
     """Capped loyalty level, VIP status under the threshold in force on ``as_of``, days since launch."""
     p = players.filter(~F.col("internal"))
-    capped = F.least(F.col("vip_level"), F.lit(cap))
+    capped = F.when(F.col("vip_level").isNotNull(), F.least(F.col("vip_level"), F.lit(cap)))
     threshold = old_threshold if str(as_of) < str(change_date) else new_threshold
     vip = F.coalesce(capped >= threshold, F.lit(False))
     launch = F.coalesce(F.to_date(lookup(launches or {}, F.col("market"))), as_date(default_launch))

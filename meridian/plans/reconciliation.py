@@ -328,7 +328,8 @@ def deposits_per_business_day(report: DataFrame) -> DataFrame:
         zsum(F.col("variance")).alias("variance"),
         F.count("*").alias("deposit_count"),
         F.countDistinct(F.when(weekday, F.col("deposit_date"))).alias("business_days"))
-    return m.withColumn("per_business_day", F.round(ratio(F.col("deposits"), F.col("business_days")), 2))
+    exact = F.when(F.col("business_days") != 0, F.col("deposits") / F.col("business_days"))
+    return m.withColumn("per_business_day", F.round(exact, 2).cast("double"))
 
 
 # ---------------------------------------------------------------- order cash

@@ -257,7 +257,8 @@ def fallback_rates_per_metric(ins: DataFrame, triangle: DataFrame,
     j = _join_levels(_targets(ins, "OON"), pooled, OON_LEVELS)
     rate_ok = (F.col("orders") > 0) | (F.col("payer") != 0)
     mean_ok = F.col("orders") > 0
-    rate = F.least(ratio(F.col("payer"), F.col("charges")), F.lit(rate_cap))
+    raw_rate = ratio(F.col("payer"), F.col("charges"))
+    rate = F.when(raw_rate.isNotNull(), F.least(raw_rate, F.lit(rate_cap)))
     out = j.groupBy("month", *SEGMENT).agg(
         F.min_by(F.struct(F.col("level"), rate.alias("v")), F.when(rate_ok, F.col("level"))).alias("_r"),
         F.min_by(F.struct(F.col("level"), ratio(F.col("patient"), F.col("orders")).alias("v")),
@@ -282,7 +283,8 @@ def accrue_orders(ins: DataFrame, inn_rates: DataFrame, oon_rates: DataFrame,
     j = ins.join(rates, cond, "left")
     charges = F.col("total_charges").cast("double")
     payer = F.col("rate") * charges
-    payer = F.when(F.col("network") == "OON", F.least(payer, charges)).otherwise(payer)
+    # Spark's least skips nulls: a missing rate must stay null, not become the charges.
+    payer = F.when((F.col("network") == "OON") & payer.isNotNull(), F.least(payer, charges)).otherwise(payer)
     zero = F.col("claim_status").isin(*zero_statuses)
     payer_rev = F.when(zero, F.lit(0.0)).otherwise(payer)
     patient_rev = F.when(zero, F.lit(0.0)).otherwise(F.col("mean_patient"))
