@@ -94,3 +94,25 @@ def date_spine(start: Column, end: Column) -> Column:
     """Array of consecutive dates from start to end inclusive (empty when end < start)."""
     return F.when(start <= end, F.sequence(start, end, F.expr("interval 1 day"))).otherwise(
         F.array().cast("array<date>"))
+
+
+def asof_next(left: DataFrame, right: DataFrame, left_date: str, right_date: str, right_key: str,
+              max_days: int, by: Sequence[str] = ()) -> DataFrame:
+    """Attach to each left row the first right row dated on or after it, within ``max_days``.
+
+    An as-of join without a range join: each left row is expanded into its
+    ``max_days + 1`` candidate dates (bounded fan-out), joined on equality
+    of the date (and ``by`` keys), and the earliest match (ties by
+    ``right_key``) is kept with a partial aggregate.  Left columns must not
+    collide with right columns other than ``by``.
+    """
+    offsets = F.sequence(F.lit(0), F.lit(max_days))
+    cand = left.withColumn("_off", F.explode(offsets)).withColumn("_d", F.date_add(F.col(left_date), F.col("_off")))
+    r = right.withColumnRenamed(right_date, "_d")
+    j = cand.join(r, [*by, "_d"])
+    left_cols = [c for c in left.columns]
+    right_cols = [c for c in right.columns if c not in by and c != right_date]
+    best = F.min_by(F.struct(*[F.col(c) for c in right_cols], F.col("_d").alias(right_date)),
+                    F.struct(F.col("_off"), F.col(right_key)))
+    return (j.groupBy(*left_cols).agg(best.alias("_m"))
+            .select(*left_cols, *[F.col(f"_m.{c}").alias(c) for c in [*right_cols, right_date]]))

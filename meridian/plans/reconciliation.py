@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.dates import as_date
 from meridian.functions.keys import last8_stripped, memo_trace, strip_zeros, variants
-from meridian.functions.money import MONEY, zero, ratio, zsum
+from meridian.functions.money import MONEY, zero, zsum
 from meridian.sources.tables import load
 
 CUTOVER = "2023-08-29"
@@ -455,3 +455,150 @@ def run_order_level_payments(spark: SparkSession, folder: str) -> DataFrame:
     return order_level_payments(load(spark, folder, "test_orders"), load(spark, folder, "claims"),
                                 load(spark, folder, "remittances"), load(spark, folder, "invoices"),
                                 load(spark, folder, "payments"))
+
+
+# ---------------------------------------------------------------- card gateway
+
+
+def gateway_settlements(transfers: DataFrame, charges: DataFrame) -> DataFrame:
+    """Net, fee and refund per card charge inside each deposited card-gateway transfer.
+
+    ``transfers``: (key, deposit_date, amount) - one bank line per gateway
+    transfer; ``charges``: (charge_id, transfer_key, amount) with refunds
+    negative.  Refund fragments of one charge id are summed and keyed by
+    the lowest fragment id.  The transfer's fee (gross charges less the
+    deposited amount) is spread over its charges in proportion to their
+    gross amount.
+    """
+    frag = (charges.groupBy("transfer_key", "charge_id", (F.col("amount") < 0).alias("is_refund"))
+            .agg(F.sum("amount").alias("amount"), F.min("fragment_id").alias("fragment_id")))
+    gross = frag.groupBy("transfer_key").agg(F.sum(F.when(~F.col("is_refund"), F.col("amount"))).alias("gross"),
+                                              F.sum(F.when(F.col("is_refund"), F.col("amount"))).alias("refunds"))
+    t = transfers.select(F.col("key").alias("transfer_key"), "deposit_date", F.col("amount").alias("deposited"))
+    per = gross.join(t, "transfer_key").withColumn(
+        "fee", F.coalesce(F.col("gross"), F.lit(0)) + F.coalesce(F.col("refunds"), F.lit(0)) - F.col("deposited"))
+    j = frag.join(per, "transfer_key")
+    share = F.when(~F.col("is_refund") & (F.col("gross") != 0), F.col("amount") / F.col("gross")).otherwise(F.lit(0))
+    fee = F.round(F.col("fee") * share, 2).cast(MONEY)
+    return j.select("transfer_key", "deposit_date", "charge_id", "fragment_id",
+                    F.when(F.col("is_refund"), "refund").otherwise("payment").alias("direction"),
+                    F.col("amount").cast(MONEY).alias("amount"), fee.alias("fee"),
+                    (F.col("amount") - fee).cast(MONEY).alias("net"))
+
+
+def charge_root(charge_id):
+    """Charge id with a fragment suffix ('_r2', '-1', ...) removed."""
+    return F.regexp_replace(charge_id, r"([_-][a-z]?[0-9]+)$", "")
+
+
+def match_card_payments(settlements: DataFrame, payments: DataFrame) -> DataFrame:
+    """Gateway charges matched to posted card payments by suffix-stripped id and direction.
+
+    The charge's fee is the match's adjustment.
+    """
+    s = settlements.withColumn("charge_ref", charge_root(F.col("charge_id")))
+    p = (payments.filter((F.col("method").isin("cc", "ref")) & F.col("voided_by").isNull() & F.col("reference").isNotNull())
+         .select(F.col("id").alias("payment_id"), charge_root(F.col("reference")).alias("charge_ref"),
+                 F.when(F.col("amount") < 0, "refund").otherwise("payment").alias("direction"),
+                 F.col("amount").alias("payment_amount")))
+    return s.join(p, ["charge_ref", "direction"]).select(
+        "transfer_key", "charge_id", "payment_id", "direction", "amount", "payment_amount", F.col("fee").alias("adjustment"))
+
+
+# ---------------------------------------------------------------- manual matches and expansion
+
+
+def apply_manual_matches(unified: DataFrame, matched_keys: DataFrame, overrides: DataFrame,
+                         batches: DataFrame) -> DataFrame:
+    """Hand-supplied (deposit key, batch id, adjustment) pairs for deposits still unmatched.
+
+    Pairs naming a deposit that an automatic matcher already holds are
+    ignored; each applied pair carries the batch's paid total.  The override
+    list is hand-kept and broadcast after a size check.
+    """
+    from meridian.operators.relational import sized_broadcast
+    open_deps = match_candidates(unified).join(matched_keys.select("key").distinct(), "key", "left_anti")
+    o = sized_broadcast(overrides.select("key", "batch_id", F.coalesce(F.col("adjustment"), zero()).alias("adjustment")))
+    j = o.join(open_deps.select("key", "deposit_date", F.col("amount").alias("deposit_amount")), "key").join(
+        batches.select("batch_id", "paid_total"), "batch_id", "left")
+    return j.select("key", "batch_id", "deposit_date", "deposit_amount", "paid_total", "adjustment",
+                    (F.col("deposit_amount") - F.coalesce(F.col("paid_total"), zero()) + F.col("adjustment"))
+                    .cast(MONEY).alias("variance"))
+
+
+def matched_transactions(eob: DataFrame, patient: DataFrame, wires: DataFrame, remittances: DataFrame,
+                         claims: DataFrame, payments: DataFrame, invoices: DataFrame) -> DataFrame:
+    """All match sources expanded to order and invoice lines with payer, patient and clinic amounts.
+
+    Remittance matches expand to the batch's claim lines (insurer cash per
+    order); payment and wire matches expand to the posted payments and their
+    invoices (patient or clinic cash by invoice type).  Card payments
+    covering several orders of one invoice are split evenly over them.
+    """
+    lines = (remittances.filter((F.col("line_type") == "claim") & F.col("claim_id").isNotNull()
+                                & F.col("duplicate_of").isNull())
+             .join(claims.select(F.col("id").alias("claim_id"), "order_id"), "claim_id"))
+    remit = (eob.select("key", "batch_id").join(lines, "batch_id")
+             .groupBy("key", "order_id").agg(F.sum("paid").alias("payer_amount"))
+             .select("key", F.lit("remittance").alias("source"), "order_id", F.lit(None).cast("long").alias("invoice_id"),
+                     "payer_amount", zero().alias("patient_amount"), zero().alias("clinic_amount")))
+    inv = invoices.select(F.col("id").alias("invoice_id"), "order_id", F.col("type").alias("invoice_type"))
+    posted = payments.filter(F.col("voided_by").isNull()).join(inv, "invoice_id")
+    by_ref = patient.select("key", "reference").join(posted.filter(F.col("method").isin("chck", "et")), "reference")
+    by_id = wires.select("key", F.col("payment_id").alias("id")).join(posted, "id")
+
+    def expand(df, source):
+        amt = F.col("amount")
+        return df.select("key", F.lit(source).alias("source"), "order_id", "invoice_id",
+                         F.when(F.col("invoice_type") == "Insurer", amt).otherwise(zero()).alias("payer_amount"),
+                         F.when(F.col("invoice_type") == "Customer", amt).otherwise(zero()).alias("patient_amount"),
+                         F.when(F.col("invoice_type") == "Physician", amt).otherwise(zero()).alias("clinic_amount"))
+
+    out = remit.unionByName(expand(by_ref, "payment")).unionByName(expand(by_id, "wire"))
+    return out.select("key", "source", "order_id", "invoice_id", *[F.col(c).cast(MONEY).alias(c) for c in
+                                                                   ("payer_amount", "patient_amount", "clinic_amount")])
+
+
+def unified_payment_file(remittances: DataFrame, payments: DataFrame, invoices: DataFrame,
+                         claims: DataFrame) -> DataFrame:
+    """One payment ledger: remittance claim lines, insurer payments no remittance explains, patient,
+    clinic and comp payments.
+
+    An insurer payment is explained when its reference equals any key
+    variant of a remittance batch's trace number; the variants are exploded
+    once and anti-joined, not tested one variant at a time.
+    """
+    rem = (remittances.filter((F.col("line_type") == "claim") & F.col("duplicate_of").isNull())
+           .join(claims.select(F.col("id").alias("claim_id"), "order_id"), "claim_id", "left")
+           .select(F.lit("remittance").alias("source"), F.col("id").alias("source_id"), "order_id",
+                   F.lit(None).cast("long").alias("invoice_id"), F.col("trace_number").alias("reference"),
+                   F.col("method"), F.col("paid").alias("amount"), F.col("recorded_on").alias("posted_on")))
+    keys = reference_key_variants(remittances)
+    variant_cols = [c for c in keys.columns if c not in ("batch_id",)]
+    explained = keys.select(F.explode(F.array(*[F.col(c) for c in variant_cols])).alias("reference")).filter(
+        F.col("reference").isNotNull() & (F.col("reference") != "")).distinct()
+    inv = invoices.select(F.col("id").alias("invoice_id"), "order_id", F.col("type").alias("invoice_type"))
+    posted = payments.filter(F.col("voided_by").isNull()).join(inv, "invoice_id")
+    insurer = posted.filter(F.col("invoice_type") == "Insurer").join(explained, "reference", "left_anti")
+    others = posted.filter(F.col("invoice_type") != "Insurer")
+
+    def as_rows(df, source):
+        return df.select(source.alias("source"), F.col("id").alias("source_id"), "order_id", "invoice_id", "reference",
+                         "method", "amount", F.to_date("paid_at").alias("posted_on"))
+
+    kind = F.when(F.col("method") == "comp", "comp").when(F.col("invoice_type") == "Customer", "patient").otherwise("clinic")
+    return (rem.unionByName(as_rows(insurer, F.lit("insurer_payment"))).unionByName(as_rows(others, kind))
+            .withColumn("amount", F.col("amount").cast(MONEY)))
+
+
+def run_matched_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    r = ReconInputs(spark, folder)
+    eob = r.eob()
+    patient = r.patient(eob)
+    return matched_transactions(eob, patient, r.wires(eob, patient), r.remittances, load(spark, folder, "claims"),
+                                r.payments, load(spark, folder, "invoices"))
+
+
+def run_unified_payment_file(spark: SparkSession, folder: str) -> DataFrame:
+    return unified_payment_file(load(spark, folder, "remittances"), load(spark, folder, "payments"),
+                                load(spark, folder, "invoices"), load(spark, folder, "claims"))

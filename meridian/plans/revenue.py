@@ -468,9 +468,18 @@ def revenue_accrual_close(ledger: DataFrame) -> DataFrame:
 
 
 class RevenueInputs:
-    """The finance tables of one folder, loaded once per job."""
+    """The finance tables of one folder, loaded once per job.
+
+    Intermediates that several branches read (insured orders, the cohort
+    triangle, the flux-adjusted accrual) are checkpointed once into the
+    session's checkpoint folder: each is computed a single time, and its
+    lineage is cut so a lost executor does not replay the whole chain.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
+        from meridian.session import shared_dir
+        shared_dir(spark)
+        self._memo: dict[str, DataFrame] = {}
         self.orders = load(spark, folder, "test_orders")
         self.claims = load(spark, folder, "claims")
         self.contracts = load(spark, folder, "payer_contracts")
@@ -478,12 +487,17 @@ class RevenueInputs:
         self.invoices = load(spark, folder, "invoices")
         self.payments = load(spark, folder, "payments")
 
+    def _once(self, name: str, build) -> DataFrame:
+        if name not in self._memo:
+            self._memo[name] = build().checkpoint(eager=True)
+        return self._memo[name]
+
     def triangle(self) -> DataFrame:
-        return cohort_cash_triangle(self.orders, self.claims, self.contracts, self.remittances,
-                                    self.invoices, self.payments)
+        return self._once("triangle", lambda: cohort_cash_triangle(
+            self.orders, self.claims, self.contracts, self.remittances, self.invoices, self.payments))
 
     def insured(self) -> DataFrame:
-        return insured_orders(self.orders, self.claims, self.contracts)
+        return self._once("insured", lambda: insured_orders(self.orders, self.claims, self.contracts))
 
     def accrued(self) -> DataFrame:
         tri, ins = self.triangle(), self.insured()
@@ -493,7 +507,7 @@ class RevenueInputs:
         return patient_flux_factor(net_invoice_amounts(self.invoices, self.payments, self.orders, self.claims))
 
     def flux_applied(self) -> DataFrame:
-        return apply_flux(self.accrued(), self.flux())
+        return self._once("flux_applied", lambda: apply_flux(self.accrued(), self.flux()))
 
     def self_pay(self) -> DataFrame:
         return self_pay_accrual(self.orders, self.invoices)
@@ -580,3 +594,183 @@ def run_revenue_per_order(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_revenue_accrual_close(spark: SparkSession, folder: str) -> DataFrame:
     return revenue_accrual_close(RevenueInputs(spark, folder).ledger())
+
+
+# ---------------------------------------------------------------- other accrual methods
+
+
+CASH_PRICE_LEVELS: dict[int, tuple[str, ...]] = {
+    1: ("payer_id", "plan_name", "plan_type"),
+    2: ("payer_id", "plan_type"),
+    3: ("payer_id",),
+    4: (),
+}
+
+
+def cash_price_accrual(claims: DataFrame, invoices: DataFrame, payments: DataFrame,
+                       fallback_statuses: Sequence[str] = ZERO_REVENUE_STATUSES, back: tuple[int, int] = (1, 6),
+                       min_count: int = 4, cap: float = 349.0, default: float = 0.0) -> DataFrame:
+    """Mean patient payment on claims that fell back to a capped cash price.
+
+    A claim falls back when its status is in ``fallback_statuses``.  For each
+    service month M the fallback claims of months M-6..M-1 are pooled at four
+    levels (plan, plan type, payer, all); the most specific level with at
+    least ``min_count`` claims gives the mean patient cash per claim, which
+    defaults to ``default`` and is capped at ``cap``.  Levels are pooled in
+    one expanded grouping, as for the segment rates.
+    """
+    lo, hi = back
+    fb = claims.filter(F.col("status").isin(*fallback_statuses)).withColumn("month", F.trunc("service_date", "month"))
+    cash = (posted_payments(payments).filter(F.col("method") != "comp")
+            .join(invoices.filter(F.col("type") == "Customer").select(F.col("id").alias("invoice_id"), "order_id"),
+                  "invoice_id").groupBy("order_id").agg(F.sum("paid").alias("cash")))
+    per_claim = fb.join(cash, "order_id", "left").withColumn("cash", F.coalesce(F.col("cash"), F.lit(0)))
+    keys = ("payer_id", "plan_name", "plan_type")
+
+    def expand(df, keep, drop_unusable):
+        structs = []
+        for lvl, ks in CASH_PRICE_LEVELS.items():
+            usable = F.lit(True)
+            for k in ks:
+                usable = usable & F.col(k).isNotNull()
+            structs.append(F.struct(F.when(usable, F.lit(lvl)).alias("level"),
+                                    *[(F.col(k) if k in ks else F.lit(None).cast(df.schema[k].dataType)).alias(f"_k_{k}")
+                                      for k in keys]))
+        out = df.select(*keep, F.explode(F.array(*structs)).alias("_l"))
+        if drop_unusable:
+            out = out.filter(F.col("_l.level").isNotNull())
+        return out.select(*keep, "_l.*")
+
+    ahead = per_claim.select("*", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("_ahead")).withColumn(
+        "target", F.add_months("month", F.col("_ahead")))
+    pooled = (expand(ahead, ["target", "cash"], True)
+              .groupBy("level", "target", *[f"_k_{k}" for k in keys])
+              .agg(F.count("*").alias("claims"), F.sum("cash").alias("cash")))
+    targets = expand(fb.select("id", "month", *keys), ["id", "month", *keys], False)
+    p = pooled.select(*[F.col(c).alias(f"p_{c}") for c in pooled.columns])
+    cond = (F.col("level").eqNullSafe(F.col("p_level")) & (F.col("month") == F.col("p_target")))
+    for k in keys:
+        cond = cond & F.col(f"_k_{k}").eqNullSafe(F.col(f"p__k_{k}"))
+    j = targets.join(p, cond, "left")
+    pick = F.min_by(F.struct(F.col("level"), ratio(F.col("p_cash"), F.col("p_claims")).alias("mean")),
+                    F.when(F.col("p_claims") >= min_count, F.col("level")))
+    out = j.groupBy("id", "month", *keys).agg(pick.alias("_p"))
+    mean = F.coalesce(F.col("_p.mean"), F.lit(default))
+    return out.select(F.col("id").alias("claim_id"), "month", *keys, F.col("_p.level").alias("level"),
+                      F.col("_p.mean").alias("mean_cash"),
+                      F.round(F.least(mean, F.lit(cap)), 2).cast(MONEY).alias("accrual"))
+
+
+def consignment_revenue(orders: DataFrame, invoices: DataFrame, accrual_windows: DataFrame,
+                        delinquent_windows: DataFrame) -> DataFrame:
+    """Clinic-billed invoice items completed inside the clinic's accrual window and outside delinquency.
+
+    Windows are (clinic_id, start_date, end_date) half-open, null end open;
+    each side is collapsed to one small array per clinic and tested per item
+    (an interval semi-join and anti-join without a range join).
+    """
+    items = (invoices.filter(F.col("type") == "Physician")
+             .join(orders.filter(F.col("status") == "completed")
+                   .select(F.col("id").alias("order_id"), F.to_date("completed_on").alias("completed_date"), "product"),
+                   "order_id")
+             .select(F.col("id").alias("invoice_id"), "order_id", "clinic_id", "product", "completed_date", "amount"))
+    acc = windows_by_key(accrual_windows, ["clinic_id"]).withColumnRenamed("_windows", "_acc")
+    bad = windows_by_key(delinquent_windows, ["clinic_id"]).withColumnRenamed("_windows", "_bad")
+    j = items.join(sized_broadcast(acc), "clinic_id", "left").join(sized_broadcast(bad), "clinic_id", "left")
+    d = F.col("completed_date")
+    ok = in_any_window("_acc", d) & ~in_any_window("_bad", d)
+    return j.filter(ok).select("invoice_id", "order_id", "clinic_id", "product", "completed_date",
+                               F.trunc("completed_date", "month").alias("month"), F.col("amount").alias("revenue"))
+
+
+# Overlapping rollup groups of booked revenue types, and the bill type whose orders they average over.
+BOOKED_GROUPS: dict[str, tuple[tuple[str, ...], str | None]] = {
+    "payer": (("payer_accrual", "charge_cap"), "insurance"),
+    "customer": (("patient_accrual", "patient_flux", "self_pay"), None),
+    "true_up": (("patient_flux", "charge_cap"), None),
+    "recurring": (("payer_accrual", "patient_accrual"), "insurance"),
+    "adjustment": (("charge_cap",), "insurance"),
+}
+
+
+def booked_revenue_rollup(ledger: DataFrame, orders: DataFrame, groups=BOOKED_GROUPS) -> DataFrame:
+    """Booked revenue per product and month in overlapping groups, averaged per order of the group's bill type.
+
+    One conditional aggregate computes every group (a type may feed several
+    groups); order counts come from a second aggregate of the orders.
+    """
+    led = ledger.join(orders.select(F.col("id").alias("order_id"), "bill_type"), "order_id")
+    sums = [zsum(F.when(F.col("revenue_type").isin(*types), F.col("amount"))).alias(g) for g, (types, _) in groups.items()]
+    rev = led.groupBy("product", "month").agg(*sums)
+    done = orders.filter(F.col("status") == "completed").withColumn("month", F.trunc(F.to_date("completed_on"), "month"))
+    bill_types = sorted({bt for _, bt in groups.values() if bt})
+    counts = done.groupBy("product", "month").agg(
+        F.count("*").alias("orders_all"),
+        *[F.count(F.when(F.col("bill_type") == bt, True)).alias(f"orders_{bt}") for bt in bill_types])
+    j = rev.join(counts, ["product", "month"], "left")
+    means = [ratio(F.col(g), F.col(f"orders_{bt}" if bt else "orders_all")).alias(f"{g}_per_order")
+             for g, (_, bt) in groups.items()]
+    return j.select("product", "month", *groups.keys(), *means)
+
+
+def estimate_accrual(estimates: DataFrame, product_rates: dict[str, float], collection_rate: float = 0.55) -> DataFrame:
+    """Accrue from each order's current (latest) price estimate.
+
+    ``estimates``: (order_id, estimate_id, kind 'insured' or 'cash', product,
+    allowed, patient_share, list_price).  Insured: allowed - patient share +
+    patient share x collection rate.  Cash: list price x the product's rate.
+    """
+    current = latest_per_key(estimates, ["order_id"], ["estimate_id"])
+    from meridian.functions.dates import lookup
+    rate = lookup(product_rates, F.col("product")).cast("double")
+    insured = (F.col("allowed") - F.col("patient_share")).cast("double") + F.col("patient_share").cast("double") * collection_rate
+    accrual = F.when(F.col("kind") == "insured", insured).otherwise(F.col("list_price").cast("double") * rate)
+    return current.select("order_id", "estimate_id", "kind", "product", F.round(accrual, 2).cast(MONEY).alias("accrual"))
+
+
+def cash_basis_revenue(remittances: DataFrame, payments: DataFrame, invoices: DataFrame, orders: DataFrame,
+                       claims: DataFrame) -> DataFrame:
+    """The older cash method: revenue is cash when it arrives, per order, month and type.
+
+    Types: insurer cash (remittance claim lines of live batches), non-cash
+    remittances (method NON), card cash on patient invoices, and program
+    payments on clinic invoices, each program payment allocated over the
+    invoice's orders by invoice amount.  Canceled orders are dropped.
+    """
+    rem = (remittances.filter((F.col("line_type") == "claim") & F.col("duplicate_of").isNull())
+           .join(claims.select(F.col("id").alias("claim_id"), "order_id"), "claim_id")
+           .select("order_id", F.trunc("recorded_on", "month").alias("month"),
+                   F.when(F.col("method") == "NON", "non_cash_remittance").otherwise("insurer_cash").alias("revenue_type"),
+                   F.col("paid").alias("amount")))
+    inv = invoices.select(F.col("id").alias("invoice_id"), "order_id", F.col("type").alias("invoice_type"),
+                          F.col("amount").alias("invoice_amount"), "number")
+    pay = posted_payments(payments).filter(F.col("method") != "comp").join(inv, "invoice_id")
+    card = (pay.filter((F.col("invoice_type") == "Customer") & (F.col("method") == "cc"))
+            .select("order_id", F.trunc("paid_on", "month").alias("month"), F.lit("card").alias("revenue_type"),
+                    F.col("paid").alias("amount")))
+    program_pay = (pay.filter(F.col("invoice_type") == "Physician")
+                   .groupBy("number", F.trunc("paid_on", "month").alias("month")).agg(F.sum("paid").alias("paid")))
+    lines = inv.filter(F.col("invoice_type") == "Physician").select("number", "order_id", "invoice_amount")
+    from meridian.operators.relational import allocate_pro_rata
+    amounts = program_pay.withColumn("_k", F.concat_ws("|", "number", F.col("month").cast("string")))
+    keyed_lines = lines.join(amounts.select("number", "month", "_k"), "number")
+    alloc = allocate_pro_rata(amounts.select("_k", "paid"), keyed_lines, "_k", "paid", "invoice_amount")
+    program = alloc.select("order_id", "month", F.lit("program").alias("revenue_type"), F.col("allocated").alias("amount"))
+    live = orders.filter(F.col("status") != "canceled").select(F.col("id").alias("order_id"))
+    out = rem.unionByName(card).unionByName(program.withColumn("amount", F.round("amount", 2))).join(live, "order_id")
+    return out.groupBy("order_id", "month", "revenue_type").agg(F.sum("amount").cast(MONEY).alias("amount"))
+
+
+def run_cash_price_accrual(spark: SparkSession, folder: str) -> DataFrame:
+    r = RevenueInputs(spark, folder)
+    return cash_price_accrual(r.claims, r.invoices, r.payments)
+
+
+def run_booked_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    r = RevenueInputs(spark, folder)
+    return booked_revenue_rollup(r.ledger(), r.orders)
+
+
+def run_cash_basis_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    r = RevenueInputs(spark, folder)
+    return cash_basis_revenue(r.remittances, r.payments, r.invoices, r.orders, r.claims)
