@@ -128,13 +128,14 @@ def recognition_date(orders: DataFrame, claims: DataFrame, contracts: DataFrame,
 
 def cohort_cash_triangle(orders: DataFrame, claims: DataFrame, contracts: DataFrame,
                          remittances: DataFrame, invoices: DataFrame, payments: DataFrame,
-                         horizons: Sequence[int] = range(2, 8)) -> DataFrame:
+                         horizons: Sequence[int] = range(2, 8), insured: DataFrame | None = None) -> DataFrame:
     """Charges, orders and cumulative payer / patient cash through cohort + K months, per segment.
 
     Cash is pre-aggregated to (order, month, source) before it meets the
-    orders, and cumulated per order before the segment grouping.
+    orders, and cumulated per order before the segment grouping.  Pass
+    ``insured`` (from :func:`insured_orders`) to reuse it.
     """
-    ins = insured_orders(orders, claims, contracts)
+    ins = insured if insured is not None else insured_orders(orders, claims, contracts)
     cash = (order_cash_events(remittances, claims, payments, invoices, invoice_type="Customer")
             .groupBy("order_id", F.trunc("cash_on", "month").alias("cash_month"), "source")
             .agg(F.sum("amount").alias("amount")))
@@ -494,7 +495,8 @@ class RevenueInputs:
 
     def triangle(self) -> DataFrame:
         return self._once("triangle", lambda: cohort_cash_triangle(
-            self.orders, self.claims, self.contracts, self.remittances, self.invoices, self.payments))
+            self.orders, self.claims, self.contracts, self.remittances, self.invoices, self.payments,
+            insured=self.insured()))
 
     def insured(self) -> DataFrame:
         return self._once("insured", lambda: insured_orders(self.orders, self.claims, self.contracts))
