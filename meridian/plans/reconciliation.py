@@ -374,18 +374,32 @@ def splice_history(frozen: DataFrame, live: DataFrame, batches: DataFrame, unifi
 
 
 class ReconInputs:
+    """The reconciliation inputs of one folder.
+
+    The remittance and patient-payment matches feed every later matcher and
+    the report, so each is computed once and checkpointed into the session's
+    checkpoint folder (lineage cut; a lost executor does not replay it).
+    """
+
     def __init__(self, spark: SparkSession, folder: str):
+        from meridian.session import shared_dir
+        shared_dir(spark)
         self.deposits = load(spark, folder, "bank_deposits")
         self.remittances = load(spark, folder, "remittances")
         self.payments = load(spark, folder, "payments")
         self.unified = unify_deposits(self.deposits)
         self.batches = dedupe_remittances(self.remittances)
+        self._memo: dict[str, DataFrame] = {}
 
     def eob(self) -> DataFrame:
-        return eob_waterfall_match(self.unified, self.batches)
+        if "eob" not in self._memo:
+            self._memo["eob"] = eob_waterfall_match(self.unified, self.batches).checkpoint(eager=True)
+        return self._memo["eob"]
 
     def patient(self, eob: DataFrame) -> DataFrame:
-        return match_patient_payments(self.unified, eob, self.payments)
+        if "patient" not in self._memo:
+            self._memo["patient"] = match_patient_payments(self.unified, eob, self.payments).checkpoint(eager=True)
+        return self._memo["patient"]
 
     def wires(self, eob: DataFrame, patient: DataFrame) -> DataFrame:
         return match_wires(self.unified, eob, patient, self.payments)
