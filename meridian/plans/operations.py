@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meridian.functions.money import MONEY, ratio, zsum
@@ -67,11 +67,14 @@ def net_created_orders(orders: DataFrame) -> DataFrame:
                  .select("product", F.to_date("completed_on").alias("day"), F.lit(0).alias("c"), F.lit(1).alias("d")))
     counts = created.unionByName(completed).groupBy("product", "day").agg(
         F.sum("c").cast("long").alias("created"), F.sum("d").cast("long").alias("completed"))
-    bounds = orders.agg(F.min(F.to_date("created_on")).alias("lo"), F.max(F.to_date("created_on")).alias("hi"))
-    products = orders.select("product").distinct()
-    # One row per product carrying the global bounds, then the days are exploded per product.
-    per_product = products.withColumn("_k", F.lit(1)).join(bounds.withColumn("_k", F.lit(1)), "_k")
-    grid = per_product.select("product", F.explode(date_spine(F.col("lo"), F.col("hi"))).alias("day"))
+    # One row per product: the range of all creation dates is spread over them with a window on that
+    # aggregated table (a handful of rows), then each product's days are exploded.
+    per_product = orders.groupBy("product").agg(F.min(F.to_date("created_on")).alias("lo"),
+                                                F.max(F.to_date("created_on")).alias("hi"))
+    everything = Window.partitionBy(F.lit(1))
+    bounded = per_product.select("product", F.min("lo").over(everything).alias("lo"),
+                                 F.max("hi").over(everything).alias("hi"))
+    grid = bounded.select("product", F.explode(date_spine(F.col("lo"), F.col("hi"))).alias("day"))
     j = grid.join(counts, ["product", "day"], "left")
     created_c = F.coalesce(F.col("created"), F.lit(0)).cast("long")
     completed_c = F.coalesce(F.col("completed"), F.lit(0)).cast("long")
