@@ -124,10 +124,15 @@ def player_tiers(players: DataFrame, as_of=AS_OF, change_date="2024-01-01",
 
 
 def counted_rounds(rounds: DataFrame, zones=None, dedupe: bool = True) -> DataFrame:
-    """Settled rounds (won, lost, push) with their local play day."""
-    r = dedupe_copies(rounds, ["round_id"]) if dedupe else rounds
-    return (r.filter(F.col("outcome").isin(*COUNTED_OUTCOMES))
-            .withColumn("day", local_date(F.col("played_at"), F.col("market"), _zones(zones))))
+    """Settled rounds (won, lost, push) with their local play day.
+
+    Copies are identical rows, so the outcome filter runs before copy
+    removal: it is pushed into the Parquet scan and the dedupe shuffle only
+    carries settled rounds.
+    """
+    r = rounds.filter(F.col("outcome").isin(*COUNTED_OUTCOMES))
+    r = dedupe_copies(r, ["round_id"]) if dedupe else r
+    return r.withColumn("day", local_date(F.col("played_at"), F.col("market"), _zones(zones)))
 
 
 def daily_game_stats(rounds: DataFrame, zones: Mapping[int, str] | None = None) -> DataFrame:
@@ -155,7 +160,7 @@ def daily_cash_flow(wallet: DataFrame, zones: Mapping[int, str] | None = None) -
     Bank-transfer deposits are dated by their request, everything else by
     processing; rows without that timestamp are left out.
     """
-    w = dedupe_copies(wallet, ["txn_id"]).filter(F.lower(F.trim(F.col("status"))) == "approved")
+    w = dedupe_copies(wallet.filter(F.lower(F.trim(F.col("status"))) == "approved"), ["txn_id"])
     dating = F.when((F.col("type") == "deposit") & (F.col("method") == "bank_transfer"),
                     F.col("requested_at")).otherwise(F.col("processed_at"))
     w = w.withColumn("day", local_date(dating, F.col("market"), _zones(zones))).filter(F.col("day").isNotNull())
@@ -421,7 +426,7 @@ def promo_outcomes(rounds: DataFrame, zones=None) -> DataFrame:
     when a won bet returned less than its stake; else 'won' or 'lost'.  The
     reward type is the game type the bonus was used on.
     """
-    r = dedupe_copies(rounds, ["round_id"]).filter(F.col("bonus_stake") > 0)
+    r = dedupe_copies(rounds.filter(F.col("bonus_stake") > 0), ["round_id"])
     o = F.col("outcome")
     settle = (F.when(o == "void", "void").when(o == "open", "open").when(o == "push", "no boost")
               .when(F.coalesce(F.col("adjustment"), zero()) != 0, "discrepancy")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meridian.functions.money import MONEY, ratio, zsum
+from meridian.functions.money import MONEY, ratio
 from meridian.operators.relational import date_spine
 from meridian.sources.tables import load
 

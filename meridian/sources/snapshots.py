@@ -141,7 +141,7 @@ def write_version(df: DataFrame, root: str) -> str:
         done = [int(n.split("=")[1]) for n in names if n.startswith("version=")]
         version = max(done) + 1 if done else 0
     path = f"{root}/version={version}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
@@ -199,6 +199,6 @@ def run_load_contract_windows(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_declared(spark, table_path(folder, "payer_contracts"), SCHEMAS["payer_contracts"])
     windows = contract_windows(raw)
     out = run_dir(spark, "load_contract_windows")
-    windows.write.mode("overwrite").parquet(f"{out}/contract_windows")
-    windows.filter(~F.col("valid") | F.col("overlaps")).write.mode("overwrite").parquet(f"{out}/window_issues")
+    windows.write.mode("errorifexists").parquet(f"{out}/contract_windows")
+    windows.filter(~F.col("valid") | F.col("overlaps")).write.mode("errorifexists").parquet(f"{out}/window_issues")
     return spark.read.parquet(f"{out}/contract_windows")
