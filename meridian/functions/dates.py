@@ -71,3 +71,28 @@ def fiscal_quarter(d: Column, month_offset: int) -> Column:
 
 def as_date(value) -> Column:
     return F.to_date(F.lit(str(value)))
+
+
+def timeframes(ts: Column, prefix: str) -> dict[str, Column]:
+    """The calendar grains of one timestamp, as named columns.
+
+    15-minute slot, hour, date, week (Monday), month, quarter, year, time of
+    day, day of week (1 = Monday), month and day of year, week of year and
+    month name.
+    """
+    minute_slot = F.date_trunc("hour", ts) + F.make_dt_interval(mins=(F.floor(F.minute(ts) / 15) * 15).cast("int"))
+    return {
+        f"{prefix}_minute15": minute_slot,
+        f"{prefix}_hour": F.date_trunc("hour", ts),
+        f"{prefix}_date": F.to_date(ts),
+        f"{prefix}_week": F.trunc(F.to_date(ts), "week"),
+        f"{prefix}_month": F.trunc(F.to_date(ts), "month"),
+        f"{prefix}_quarter": F.trunc(F.to_date(ts), "quarter"),
+        f"{prefix}_year": F.year(ts),
+        f"{prefix}_time_of_day": F.date_format(ts, "HH:mm"),
+        f"{prefix}_day_of_week": F.weekday(ts) + 1,
+        f"{prefix}_day_of_month": F.dayofmonth(ts),
+        f"{prefix}_day_of_year": F.dayofyear(ts),
+        f"{prefix}_week_of_year": F.weekofyear(ts),
+        f"{prefix}_month_name": F.date_format(ts, "MMMM"),
+    }

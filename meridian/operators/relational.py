@@ -116,3 +116,66 @@ def asof_next(left: DataFrame, right: DataFrame, left_date: str, right_date: str
                     F.struct(F.col("_off"), F.col(right_key)))
     return (j.groupBy(*left_cols).agg(best.alias("_m"))
             .select(*left_cols, *[F.col(f"_m.{c}").alias(c) for c in [*right_cols, right_date]]))
+
+
+def null_aware_anti_join(df: DataFrame, other: DataFrame, left_col: str, right_col: str) -> DataFrame:
+    """Rows of ``df`` whose value is NOT IN ``other``'s column, with SQL's null semantics.
+
+    A null on the right makes NOT IN unknown for every row, so nothing is
+    returned; a null on the left is never kept.  ``left_anti`` alone keeps
+    both, which is why the null test is explicit.  The right side is reduced
+    to its distinct values plus one null flag before the join.
+    """
+    has_null = other.filter(F.col(right_col).isNull()).limit(1).count() > 0
+    if has_null:
+        return df.limit(0)
+    values = other.select(F.col(right_col).alias("_v")).distinct()
+    return df.filter(F.col(left_col).isNotNull()).join(values, F.col(left_col) == F.col("_v"), "left_anti")
+
+
+def value_periods_back(df: DataFrame, keys: Sequence[str], period_index: str, value: str, n: int,
+                       alias: str | None = None) -> DataFrame:
+    """Attach ``value`` from exactly ``n`` periods earlier; a gap gives null (not the previous row).
+
+    ``period_index`` must be consecutive integers per period (e.g. year * 12
+    + month).  A range frame of exactly [-n, -n] replaces a self-join.
+    """
+    w = Window.partitionBy(*keys).orderBy(period_index).rangeBetween(-n, -n)
+    return df.withColumn(alias or f"{value}_{n}_back", F.max(value).over(w))
+
+
+def ordered_string_agg(df: DataFrame, keys: Sequence[str], value: str, order: str, sep: str = ", ",
+                       distinct: bool = False, alias: str | None = None) -> DataFrame:
+    """``listagg(value, sep) WITHIN GROUP (ORDER BY order)`` per key.
+
+    The list is built from (order, value) structs and sorted, so the result
+    does not depend on task order.  Use only where the group is bounded (a
+    player's products, an order's items).
+    """
+    pairs = F.collect_set if distinct else F.collect_list
+    agg = df.groupBy(*keys).agg(F.array_sort(pairs(F.struct(F.col(order).alias("o"), F.col(value).alias("v")))).alias("_p"))
+    vals = F.transform(F.col("_p"), lambda s: s["v"].cast("string"))
+    if distinct:
+        vals = F.array_distinct(vals)
+    return agg.select(*keys, F.array_join(vals, sep).alias(alias or f"{value}_list"))
+
+
+def union_distinct(frames: Sequence[DataFrame]) -> DataFrame:
+    """Stack frames by column name (absent columns null) and drop identical rows."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out.distinct()
+
+
+def non_null_mean(cols: Sequence[str]) -> Column:
+    """Mean across columns of one row, ignoring nulls; null when all are null."""
+    arr = F.array_compact(F.array(*[F.col(c).cast("double") for c in cols]))
+    total = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
+    return F.when(F.size(arr) > 0, total / F.size(arr))
+
+
+def sort_by_labels(df: DataFrame, label: str, order: Sequence[str]) -> DataFrame:
+    """Order rows by a label's declared position (unknown labels last), then by the label."""
+    pos = F.array_position(F.array(*[F.lit(x) for x in order]), F.col(label))
+    return df.orderBy(F.when(pos > 0, pos).otherwise(F.lit(len(order) + 1)), F.col(label))

@@ -621,3 +621,27 @@ def run_approx_daily_active_players(spark: SparkSession, folder: str) -> DataFra
 def run_promo_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return promo_outcomes(load(spark, folder, "game_rounds"))
 
+
+
+def product_preferences(rounds: DataFrame, zones=None, sep: str = ", ") -> DataFrame:
+    """Per player, game types in order of first play as one text list, with the favourite by handle.
+
+    The favourite is the game type with the largest settled handle (ties by
+    name); both come from one per-(player, game type) partial aggregate.
+    """
+    from meridian.operators.relational import ordered_string_agg
+    r = (rounds.filter(F.col("outcome") != "void")
+         .withColumn("day", local_date(F.col("played_at"), F.col("market"), _zones(zones))))
+    per = r.groupBy("market", "player_id", "game_type").agg(
+        F.min("day").alias("first_day"),
+        F.sum(F.when(F.col("outcome").isin(*COUNTED_OUTCOMES), F.col("stake"))).alias("handle"))
+    listed = ordered_string_agg(per.withColumn("_o", F.struct("first_day", "game_type")), ["market", "player_id"],
+                                "game_type", "_o", sep, alias="products")
+    fav = per.groupBy("market", "player_id").agg(
+        F.min_by("game_type", F.struct((-F.coalesce(F.col("handle"), F.lit(0))).alias("h"), F.col("game_type")))
+        .alias("favourite"))
+    return listed.join(fav, ["market", "player_id"])
+
+
+def run_product_preferences(spark: SparkSession, folder: str) -> DataFrame:
+    return product_preferences(load(spark, folder, "game_rounds"))

@@ -776,3 +776,22 @@ def run_booked_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def run_cash_basis_revenue(spark: SparkSession, folder: str) -> DataFrame:
     r = RevenueInputs(spark, folder)
     return cash_basis_revenue(r.remittances, r.payments, r.invoices, r.orders, r.claims)
+
+
+def revenue_year_over_year(ledger: DataFrame) -> DataFrame:
+    """Monthly revenue per product beside the same month one year earlier, and the growth.
+
+    The prior-year value comes from a range frame of exactly 12 months back
+    on a month index (a missing month gives null, never a neighbour).
+    """
+    from meridian.operators.relational import value_periods_back
+    monthly = (ledger.groupBy("product", "month").agg(F.sum("amount").cast(MONEY).alias("revenue"))
+               .withColumn("_mi", month_index(F.col("month"))))
+    # One row per product and month: the window runs over aggregated data.
+    out = value_periods_back(monthly, ["product"], "_mi", "revenue", 12, "revenue_prior_year")
+    return out.select("product", "month", "revenue", "revenue_prior_year",
+                      ratio(F.col("revenue") - F.col("revenue_prior_year"), F.col("revenue_prior_year")).alias("growth"))
+
+
+def run_revenue_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue_year_over_year(RevenueInputs(spark, folder).ledger())
