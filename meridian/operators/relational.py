@@ -179,3 +179,27 @@ def sort_by_labels(df: DataFrame, label: str, order: Sequence[str]) -> DataFrame
     """Order rows by a label's declared position (unknown labels last), then by the label."""
     pos = F.array_position(F.array(*[F.lit(x) for x in order]), F.col(label))
     return df.orderBy(F.when(pos > 0, pos).otherwise(F.lit(len(order) + 1)), F.col(label))
+
+
+def occurrence_number(df: DataFrame, group: Sequence[str], order: Sequence[str], alias: str = "occurrence",
+                      num_partitions: int | None = None) -> DataFrame:
+    """``row_number() over (partition by group order by order)`` without sorting a hot group in one task.
+
+    Rows are range-partitioned on (group, order), so a group holding a large
+    share of rows spreads over many tasks in order.  Each task numbers its
+    piece of a group locally; the piece sizes (one row per group and task)
+    give each piece's offset by a running sum.  ``order`` must make rows
+    unique within a group.  The range-partitioned rows are checkpointed so
+    both uses read the same placement.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = (df.repartitionByRange(n, *group, *order).withColumn("_piece", F.spark_partition_id())
+              .checkpoint(eager=True))
+    local = placed.withColumn("_local", F.row_number().over(Window.partitionBy("_piece", *group).orderBy(*order)))
+    sizes = placed.groupBy(*group, "_piece").agg(F.count("*").alias("_size"))
+    before = Window.partitionBy(*group).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0))).drop("_size")
+    return (local.join(offsets, [*group, "_piece"])
+            .withColumn(alias, (F.col("_local") + F.col("_offset")).cast("int"))
+            .drop("_piece", "_local", "_offset"))

@@ -540,8 +540,24 @@ class GamingInputs:
         return market_day_spine(self.players)
 
 
+def rebuild_player_day_fact(players: DataFrame, facts: DataFrame, path: str, from_day, zones=None,
+                            start=START, as_of=AS_OF) -> None:
+    """Daily rebuild: replace the stored fact table's day partitions from ``from_day`` on.
+
+    Earlier days stay as stored; rerunning the same rebuild gives the same
+    table (dynamic partition overwrite).
+    """
+    from meridian.sources.snapshots import refresh_partitions
+    refresh_partitions(player_day_fact(players, facts, zones, start, as_of), path, "day", from_day)
+
+
 def run_player_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    return player_calendar(load(spark, folder, "players"))
+    """Write the calendar partitioned by day and return the stored table."""
+    from meridian.session import run_dir
+    from meridian.sources.writers import write_and_read
+    cal = player_calendar(load(spark, folder, "players"))
+    return write_and_read(cal, f"{run_dir(spark, 'player_calendar')}/player_calendar", partition_by=["day"],
+                          sort_by=["market", "player_id"])
 
 
 def run_daily_acquisition(spark: SparkSession, folder: str) -> DataFrame:
@@ -565,8 +581,16 @@ def run_daily_cash_flow(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_player_day_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the fact table partitioned by day, rebuild its last day as the daily job does, return it."""
+    from meridian.session import run_dir
+    from meridian.sources.writers import materialize
     g = GamingInputs(spark, folder)
-    return player_day_fact(g.players, g.facts())
+    facts = g.facts()
+    path = f"{run_dir(spark, 'player_day_fact')}/player_day_fact"
+    materialize(player_day_fact(g.players, facts), path, partition_by=["day"], sort_by=["market", "player_id"])
+    rebuild_player_day_fact(g.players, facts, path, AS_OF)
+    stored = spark.read.parquet(path)
+    return stored.select(*FACT_COLUMNS)
 
 
 def run_convert_currency(spark: SparkSession, folder: str) -> DataFrame:

@@ -217,11 +217,13 @@ def match_by_amount(unified: DataFrame, eob: DataFrame, batches: DataFrame, max_
 
 def match_by_occurrence(unified: DataFrame, eob: DataFrame, batches: DataFrame, max_days: int = 30) -> DataFrame:
     """Pair the n-th deposit of an amount with the n-th batch of that amount, in date order."""
+    from meridian.session import shared_dir
+    shared_dir(unified.sparkSession)
+    from meridian.operators.relational import occurrence_number
     dep, bat = _unmatched_pairs(unified, eob, batches)
-    dn = dep.withColumn("occurrence", F.row_number().over(
-        Window.partitionBy("amount").orderBy("deposit_date", "key")))
-    bn = bat.withColumn("occurrence", F.row_number().over(
-        Window.partitionBy("amount").orderBy("paid_date", "batch_id")))
+    # Numbering is distributed: one amount holding many rows is spread over tasks, not sorted in one.
+    dn = occurrence_number(dep, ["amount"], ["deposit_date", "key"])
+    bn = occurrence_number(bat, ["amount"], ["paid_date", "batch_id"])
     j = dn.join(bn, ["amount", "occurrence"])
     gap = F.datediff("deposit_date", "paid_date")
     return (j.filter((gap >= 0) & (gap <= max_days))
@@ -406,7 +408,11 @@ class ReconInputs:
 
 
 def run_unify_deposits(spark: SparkSession, folder: str) -> DataFrame:
-    return unify_deposits(load(spark, folder, "bank_deposits"))
+    """Write the unified deposit table (sorted by date for date-range reads) and return it."""
+    from meridian.session import run_dir
+    from meridian.sources.writers import write_and_read
+    return write_and_read(unify_deposits(load(spark, folder, "bank_deposits")),
+                          f"{run_dir(spark, 'unify_deposits')}/unified_deposits", sort_by=["deposit_date", "key"])
 
 
 def run_extract_payment_reference(spark: SparkSession, folder: str) -> DataFrame:

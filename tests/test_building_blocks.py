@@ -54,3 +54,17 @@ def test_timeframes(spark):
     r = df.select(*[c.alias(n) for n, c in timeframes(F.col("ts"), "t").items()]).first()
     assert r.t_minute15 == dt.datetime(2024, 3, 4, 13, 45) and r.t_week == dt.date(2024, 3, 4)
     assert r.t_quarter == dt.date(2024, 1, 1) and r.t_day_of_week == 1 and r.t_month_name == "March"
+
+
+def test_occurrence_number_matches_row_number_on_a_hot_group(spark):
+    import random
+    from pyspark.sql import Window
+    from meridian.operators.relational import occurrence_number
+    from meridian.session import shared_dir
+    shared_dir(spark)
+    rnd = random.Random(11)
+    rows = [(0 if rnd.random() < 0.4 else rnd.randint(1, 30), rnd.randint(0, 500), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g int, d int, k int")
+    got = {r.k: r.occurrence for r in occurrence_number(df, ["g"], ["d", "k"], num_partitions=7).collect()}
+    want = {r.k: r.n for r in df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy("d", "k"))).collect()}
+    assert got == want
