@@ -488,7 +488,7 @@ def gateway_settlements(transfers: DataFrame, charges: DataFrame) -> DataFrame:
     negative.  Refund fragments of one charge id are summed and keyed by
     the lowest fragment id.  The transfer's fee (gross charges less the
     deposited amount) is spread over its charges in proportion to their
-    gross amount.
+    gross amount (over its refunds when it holds no payments).
     """
     frag = (charges.groupBy("transfer_key", "charge_id", (F.col("amount") < 0).alias("is_refund"))
             .agg(F.sum("amount").alias("amount"), F.min("fragment_id").alias("fragment_id")))
@@ -498,7 +498,12 @@ def gateway_settlements(transfers: DataFrame, charges: DataFrame) -> DataFrame:
     per = gross.join(t, "transfer_key").withColumn(
         "fee", F.coalesce(F.col("gross"), F.lit(0)) + F.coalesce(F.col("refunds"), F.lit(0)) - F.col("deposited"))
     j = frag.join(per, "transfer_key")
-    share = F.when(~F.col("is_refund") & (F.col("gross") != 0), F.col("amount") / F.col("gross")).otherwise(F.lit(0))
+    gross = F.coalesce(F.col("gross"), F.lit(0))
+    refunds = F.coalesce(F.col("refunds"), F.lit(0))
+    # The fee is spread over the payments; a transfer of refunds only spreads it over the refunds.
+    share = (F.when(~F.col("is_refund") & (gross != 0), F.col("amount") / gross)
+             .when(F.col("is_refund") & (gross == 0) & (refunds != 0), F.col("amount") / refunds)
+             .otherwise(F.lit(0)))
     fee = F.round(F.col("fee") * share, 2).cast(MONEY)
     return j.select("transfer_key", "deposit_date", "charge_id", "fragment_id",
                     F.when(F.col("is_refund"), "refund").otherwise("payment").alias("direction"),
