@@ -548,7 +548,10 @@ def rebuild_player_day_fact(players: DataFrame, facts: DataFrame, path: str, fro
     table (dynamic partition overwrite).
     """
     from meridian.sources.snapshots import refresh_partitions
-    refresh_partitions(player_day_fact(players, facts, zones, start, as_of), path, "day", from_day)
+    # Only the rebuilt days are generated: the calendar starts at from_day and facts are cut there first.
+    first = max(str(start), str(from_day))
+    recent = facts.filter(F.col("day") >= as_date(first))
+    refresh_partitions(player_day_fact(players, recent, zones, first, as_of), path, "day", from_day)
 
 
 def run_player_calendar(spark: SparkSession, folder: str) -> DataFrame:
