@@ -614,7 +614,7 @@ def run_active_users(spark: SparkSession, folder: str) -> DataFrame:
     return active_users(g.sparse(), g.games(), g.players, g.spine())
 
 
-def run_selected_kpi(spark: SparkSession, folder: str, kpi: str = "ggr") -> DataFrame:
+def run_selected_kpi(spark: SparkSession, folder: str, kpi: str = "handle") -> DataFrame:
     g = GamingInputs(spark, folder)
     return selected_kpi(g.sparse(), g.players, g.spine(), kpi)
 
