@@ -68,3 +68,19 @@ def test_dense_fact_equals_sparse_plus_zeros(spark, data_dir):
                            | (F.col("corrections") != 0) | (F.col("adjustments") != 0))
     assert nonzero.count() <= sparse.count()
     assert dense.agg(F.sum("handle")).first()[0] == sparse.agg(F.sum("handle")).first()[0]
+
+
+def test_rerun_refresh_gives_the_same_table(spark, data_dir, tmp_path):
+    from meridian.sources.snapshots import refresh_partitions
+    rounds = load(spark, f"{data_dir}/sf0.001", "game_rounds")
+    path = str(tmp_path / "stats")
+    stored = activity.daily_game_stats(rounds.filter(F.col("ingested_at") < F.lit("2024-06-01").cast("timestamp_ntz")))
+    stored.write.partitionBy("day").parquet(path)
+    fresh = activity.daily_game_stats(rounds)
+    refresh_partitions(fresh, path, "day", "2024-05-31")
+    cols = fresh.columns
+    once = _rows(spark.read.parquet(path).select(*cols))
+    refresh_partitions(fresh, path, "day", "2024-05-31")
+    assert _rows(spark.read.parquet(path).select(*cols)) == once
+    cut = F.col("day") < F.lit("2024-05-31").cast("date")
+    assert once == _rows(stored.filter(cut).unionByName(fresh.filter(~cut)))
