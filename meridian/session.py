@@ -43,9 +43,11 @@ def shared_dir(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir``.  Only when the session has none (a
     local run) is a fresh local folder created and registered.
     """
-    conf = spark.sparkContext.getConf()
-    path = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if path:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(path)
         return path.rstrip("/")
     path = tempfile.mkdtemp(prefix="meridian-")
     spark.conf.set("spark.checkpoint.dir", path)
