@@ -37,22 +37,28 @@ def build_session(master: str | None = None, app_name: str = "meridian",
     return builder.getOrCreate()
 
 
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``.  Only when the session has none (a
-    local run) is a fresh local folder created and registered.
+    Read from ``spark.checkpoint.dir`` (a startup setting).  Only when the
+    session was started without one (a local run) is a fresh local folder
+    created once per application and registered as the checkpoint folder.
     """
     sc = spark.sparkContext
-    path = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    path = sc.getConf().get("spark.checkpoint.dir", None)
     if path:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(path)
         return path.rstrip("/")
-    path = tempfile.mkdtemp(prefix="meridian-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    app = sc.applicationId
+    if app not in _LOCAL_DIRS:
+        _LOCAL_DIRS[app] = tempfile.mkdtemp(prefix="meridian-")
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(_LOCAL_DIRS[app])
+    return _LOCAL_DIRS[app]
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
