@@ -244,6 +244,20 @@ def convert_currency(games: DataFrame, rates: Mapping[int, float] | None = None)
         *[F.sum(convert(F.col(c), F.col("market"), rates)).alias(c) for c in ("handle", "wins", "ggr")])
 
 
+def per_player_then_grain(df: DataFrame, keys, sums: dict, flags: dict) -> DataFrame:
+    """Sums and distinct-player counts per grain without expanding rows per distinct aggregate.
+
+    Rows are first combined per (grain, player) - sums, and a 0/1 flag per
+    condition - then per grain, where a distinct count is the sum of flags.
+    Both steps are partial aggregates; no ``Expand`` multiplies the shuffle.
+    """
+    per = df.groupBy(*keys, "player_id").agg(
+        *[F.sum(c).alias(n) for n, c in sums.items()],
+        *[F.max(F.coalesce(c, F.lit(False)).cast("int")).alias(n) for n, c in flags.items()])
+    return per.groupBy(*keys).agg(*[F.sum(n).alias(n) for n in sums],
+                                  *[F.sum(n).cast("long").alias(n) for n in flags])
+
+
 def _spine_grain(spine: DataFrame, grain: str) -> DataFrame:
     col = {"day": F.col("day"), "month": month_start(F.col("day")), "week": week_start(F.col("day"))}[grain]
     return spine.select("market", col.alias(grain)).distinct()
@@ -253,9 +267,7 @@ def gaming_kpis(sparse: DataFrame, spine: DataFrame) -> DataFrame:
     """Monthly sums and ratios per market over the player-day facts."""
     sums = ("bets", "handle", "bonus_handle", "wins", "ggr", "ngr", "deposit_amount")
     f = sparse.withColumn("month", month_start(F.col("day")))
-    agg = f.groupBy("market", "month").agg(
-        *[(F.sum(c).cast("long") if c == "bets" else zsum(F.col(c))).alias(c) for c in sums],
-        F.countDistinct(F.when(F.col("bets") > 0, F.col("player_id"))).alias("bettors"))
+    agg = per_player_then_grain(f, ["market", "month"], {c: F.col(c) for c in sums}, {"bettors": F.col("bets") > 0})
     j = _spine_grain(spine, "month").join(agg, ["market", "month"], "left")
     filled = [(F.coalesce(F.col(c), F.lit(0)).cast("long") if c in ("bets", "bettors")
                else z(F.col(c)).cast(MONEY)).alias(c) for c in (*sums, "bettors")]
@@ -282,14 +294,9 @@ def active_users(sparse: DataFrame, games: DataFrame, players: DataFrame, spine:
     """Distinct depositors, withdrawers, bettors and active players per month; player-days per game type."""
     f = sparse.withColumn("month", month_start(F.col("day")))
 
-    def distinct_if(cond):
-        return F.countDistinct(F.when(cond, F.col("player_id")))
-
-    people = f.groupBy("market", "month").agg(
-        distinct_if(F.col("deposits") > 0).alias("depositors"),
-        distinct_if(F.col("withdrawals") > 0).alias("withdrawers"),
-        distinct_if(F.col("bets") > 0).alias("bettors"),
-        distinct_if((F.col("bets") > 0) | (F.col("deposits") > 0)).alias("active"))
+    people = per_player_then_grain(f, ["market", "month"], {}, {
+        "depositors": F.col("deposits") > 0, "withdrawers": F.col("withdrawals") > 0, "bettors": F.col("bets") > 0,
+        "active": (F.col("bets") > 0) | (F.col("deposits") > 0)})
     b = calendar_bounds(players, zones, start, as_of).select("market", "player_id", "from_day", "to_day")
     g = (games.join(b, ["market", "player_id"]).filter(F.col("day").between(F.col("from_day"), F.col("to_day")))
          .groupBy("market", month_start(F.col("day")).alias("month"))
@@ -317,11 +324,13 @@ def selected_kpi(sparse: DataFrame, players: DataFrame, spine: DataFrame, kpi: s
         source = {"deposits": "deposit_amount"}.get(kpi, kpi)
         if kpi in ("handle", "ggr", "ngr", "deposits"):
             agg = F.sum(convert(F.col(source), F.col("market"), rates))
-        elif kpi == "bettors":
-            agg = F.countDistinct(F.when(F.col("bets") > 0, F.col("player_id"))).cast("double")
         else:
             agg = ratio(F.sum("ggr"), F.sum("handle"))
-        values = sparse.groupBy("market", "day").agg(agg.alias("value"))
+        if kpi == "bettors":
+            values = per_player_then_grain(sparse, ["market", "day"], {}, {"value": F.col("bets") > 0}).select(
+                "market", "day", F.col("value").cast("double").alias("value"))
+        else:
+            values = sparse.groupBy("market", "day").agg(agg.alias("value"))
     j = days.join(values, ["market", "day"], "left")
     value = F.col("value") if kpi == "hold" else F.coalesce(F.col("value"), F.lit(0.0))
     return j.select("market", "day", F.lit(kpi).alias("kpi"), value.cast("double").alias("value"))
@@ -330,9 +339,8 @@ def selected_kpi(sparse: DataFrame, players: DataFrame, spine: DataFrame, kpi: s
 def period_over_period(sparse: DataFrame, spine: DataFrame, as_of=AS_OF, flag_date="2024-07-04") -> DataFrame:
     """Weekly handle, GGR and bettors per market; the last two complete weeks labeled."""
     f = sparse.withColumn("week", week_start(F.col("day")))
-    agg = f.groupBy("market", "week").agg(
-        zsum(F.col("handle")).alias("handle"), zsum(F.col("ggr")).alias("ggr"),
-        F.countDistinct(F.when(F.col("bets") > 0, F.col("player_id"))).alias("bettors"))
+    agg = per_player_then_grain(f, ["market", "week"], {"handle": F.col("handle"), "ggr": F.col("ggr")},
+                                {"bettors": F.col("bets") > 0})
     current = week_start(F.date_sub(as_date(as_of), 7))
     j = _spine_grain(spine, "week").join(agg, ["market", "week"], "left")
     label = (F.when(F.col("week") == current, "current")
@@ -350,9 +358,8 @@ def promotion_comparison(sparse: DataFrame, spine: DataFrame, before=("2024-05-0
     in_before = d.between(as_date(before[0]), as_date(before[1]))
     in_during = d.between(as_date(during[0]), as_date(during[1]))
     days = _spine_grain(spine, "day").filter(in_before | in_during)
-    agg = sparse.filter(in_before | in_during).groupBy("market", "day").agg(
-        zsum(F.col("handle")).alias("handle"), zsum(F.col("ggr")).alias("ggr"),
-        F.countDistinct(F.when(F.col("bets") > 0, F.col("player_id"))).alias("bettors"))
+    agg = per_player_then_grain(sparse.filter(in_before | in_during), ["market", "day"],
+                                {"handle": F.col("handle"), "ggr": F.col("ggr")}, {"bettors": F.col("bets") > 0})
     j = days.join(agg, ["market", "day"], "left")
     period = F.when(in_before, "before").otherwise("during")
     first = F.when(in_before, as_date(before[0])).otherwise(as_date(during[0]))
@@ -364,9 +371,10 @@ def promotion_comparison(sparse: DataFrame, spine: DataFrame, before=("2024-05-0
 def poker_kpis(games: DataFrame) -> DataFrame:
     """Distinct players, buy-ins, wins and revenue of poker per market and month."""
     p = games.filter(F.col("game_type") == "poker").withColumn("month", month_start(F.col("day")))
-    out = p.groupBy("market", "month").agg(
-        F.countDistinct("player_id").alias("players"), zsum(F.col("handle")).alias("buy_ins"),
-        zsum(F.col("wins")).alias("wins"), zsum(F.col("adjustments")).alias("adjustments"))
+    out = per_player_then_grain(p, ["market", "month"],
+                                {"buy_ins": F.col("handle"), "wins": F.col("wins"), "adjustments": F.col("adjustments")},
+                                {"players": F.lit(True)}).select(
+        "market", "month", "players", *[z(F.col(c)).cast(MONEY).alias(c) for c in ("buy_ins", "wins", "adjustments")])
     revenue = (F.col("buy_ins") - F.col("wins") + F.col("adjustments")).cast(MONEY)
     return out.select("market", "month", "players", "buy_ins", "wins", "adjustments", revenue.alias("revenue"),
                       ratio(revenue, F.col("players")).alias("revenue_per_player"))
