@@ -24,6 +24,8 @@ _LOWER[ord("A"):ord("Z") + 1] += 32
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
+#: Base of the hash of a text that is shorter than a window.
+SHORT_BASE = 0xD6E8FEB86659FD93
 _powers: dict[int, np.ndarray] = {}
 
 
