@@ -103,10 +103,11 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
             yield batch.filter(pa.array(in_head.lookup(batch.column("line").to_numpy().view(np.uint64)) == 0))
 
     asked = found.mapInArrow(not_in_head, found.schema).select(shard, "text_key", "line")
-    frequent = (arrays.unionByName(asked, allowMissingColumns=True)
-                .repartition("shard").sortWithinPartitions("shard", F.col("arrays").isNull())
-                .mapInArrow(_probe(min_docs), "text_key long, line long")
-                .groupBy("text_key").agg(F.collect_set("line").alias("frequent_lines")))
+    # written, so that the join below meets plain rows on both sides and Spark can split a text with many copies
+    frequent = written(arrays.unionByName(asked, allowMissingColumns=True)
+                       .repartition("shard").sortWithinPartitions("shard", F.col("arrays").isNull())
+                       .mapInArrow(_probe(min_docs), "text_key long, line long")
+                       .groupBy("text_key").agg(F.collect_set("line").alias("frequent_lines")), "frequent-lines")
 
     def rewrite(texts: ta.Texts) -> dict[str, object]:
         lines, hashes, some = line_hashes(texts)
