@@ -28,7 +28,9 @@ from meridian.llm.vocabulary import WORD_BPE, Vocabulary, tokenizer_file, vocabu
 from meridian.sources.tables import load
 
 #: Parts of texts, and nodes of the trie, that a worker remembers; beyond that it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 500_000
+#: Longer pieces are no words and share no beginnings; they stay out of the trie.
+SHARED_CHARS = 200
 #: Characters of text that are encoded at a time.
 SLICE_CHARS = 4_000_000
 #: A word of Latin letters and the marks behind it, which need no tokenizer to be told apart.
@@ -69,35 +71,48 @@ class PrefixEncoder:
     def encode(self, pieces: set[str]) -> dict[str, bytes]:
         """The ids of each piece, as bytes of 32-bit integers.
 
-        The trie has a node for each prefix, with its last token and its ids.
-        Sorted pieces visit it depth first: all that start alike come together.
+        The trie has a node for each prefix whose last token was asked for, with
+        that token and the prefix's ids.  Sorted pieces visit it depth first:
+        all that start alike come together.
         """
         if len(self.trie) > REMEMBERED:
             self.trie = {"": ("", b"")}
-        code, end, longest = self.code, self.words.word_end, self.longest
-        pairs, stands, trie = self.pairs, self.stands, self.trie
+        code, longest, end, pairs, trie = self.code, self.longest, self.words.word_end, self.pairs, self.trie
 
         def reach(path: str, mark: str) -> tuple[str, bytes]:
             n = len(path)
             for start in range(max(0, n - longest), n):
                 token = path[start:] + mark
                 if token in code:
-                    before, ids = trie[path[:start]]
-                    pair = before, token
-                    if pairs[pair] if pair in pairs else stands(before, token):
-                        return token, ids + code[token]
+                    stem = path[:start]
+                    state = trie.get(stem)
+                    if state is None:
+                        state = trie[stem] = reach(stem, "")
+                    pair = state[0], token
+                    fits = pairs.get(pair)
+                    if self.stands(*pair) if fits is None else fits:
+                        return token, state[1] + code[token]
             raise KeyError(f"the vocabulary has no symbol for {path[-1] + mark!r}")
 
         encoded = {}
         for piece in sorted(pieces):
-            known = n = len(piece) - bool(end)
-            while piece[:known] not in trie:
-                known -= 1
-            for k in range(known + 1, n + 1):
-                trie[piece[:k]] = reach(piece[:k], "")
-            encoded[piece] = reach(piece, end)[1] if end else trie[piece][1]
+            encoded[piece] = reach(piece, end)[1] if len(piece) <= SHARED_CHARS else self.encode_alone(piece)
         return encoded
 
+    def encode_alone(self, piece: str) -> bytes:
+        """The ids of one long piece, from the last tokens of all its prefixes."""
+        states = [""]
+        for n in range(1, len(piece) + 1):
+            mark = self.words.word_end if n == len(piece) else ""
+            starts = range(max(0, n - self.longest), n)
+            states.append(next(token for start in starts if (token := piece[start:n] + mark) in self.code and self.stands(states[start], token)))
+        ids, at = [], len(piece)
+        while at:
+            token = states[at]
+            ids.append(self.code[token])
+            at -= len(token) - (len(self.words.word_end) if at == len(piece) else 0)
+        return b"".join(reversed(ids))
+
 
 class TextEncoder:
     """Token ids of whole texts, for a tokenizer file whose tokens never cross white space."""
