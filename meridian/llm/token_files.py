@@ -85,7 +85,8 @@ class LibraryEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and where those of each text begin."""
-        parts = pc.ascii_split_whitespace(texts.fill_null(""))
+        # a mark behind a word is a token of its own: set apart, it doesn't make the word a new one
+        parts = pc.ascii_split_whitespace(pc.replace_substring_regex(texts.fill_null(""), r"([A-Za-z])([.,]\s)", r"\1 \2"))
         coded = parts.flatten().dictionary_encode()
         distinct, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         if len(self.known) > REMEMBERED:
