@@ -81,6 +81,8 @@ class Finder:
 
     def search(self, text: str) -> dict[int, tuple[int, int, int]]:
         """For each item that leaked: edit distance, start and end of the closest part of a plain text."""
+        if not self.items:
+            return {}
         found: dict[int, tuple[int, int, int]] = {}
         tried: set[tuple[int, int]] = set()
         for last, where in self.pieces.iter(text):

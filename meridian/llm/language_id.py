@@ -87,7 +87,7 @@ def _text_evidence(model: np.ndarray):
                 for texts in ta.slices([plain]):
                     buckets, owner = _triples(texts)
                     n = np.bincount(owner, minlength=len(texts))
-                    score = np.stack([np.bincount(owner, weights, len(texts)) for weights in model[:, buckets]], axis=1)
+                    score = np.stack([np.bincount(owner, weights, len(texts)) for weights in model[:, buckets]], axis=1).astype(float)
                     score *= (np.minimum(n, EVIDENCE) / np.maximum(n, 1))[:, None]
                     flat = pa.array((score - score.max(axis=1, keepdims=True)).ravel())
                     lists = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * len(model)), flat)
