@@ -122,10 +122,12 @@ def null_aware_anti_join(df: DataFrame, other: DataFrame, left_col: str, right_c
     """Rows of ``df`` whose value is NOT IN ``other``'s column, with SQL's null semantics.
 
     A null on the right makes NOT IN unknown for every row, so nothing is
-    returned; a null on the left is never kept.  ``left_anti`` alone keeps
+    returned; a null on the left is kept only if the right side is empty.  ``left_anti`` alone keeps
     both, which is why the null test is explicit.  The right side is reduced
     to its distinct values plus one null flag before the join.
     """
+    if not other.limit(1).count():
+        return df  # nothing is IN an empty set, not even null
     has_null = other.filter(F.col(right_col).isNull()).limit(1).count() > 0
     if has_null:
         return df.limit(0)

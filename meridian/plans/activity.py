@@ -457,14 +457,15 @@ def free_bet_flow(issued: DataFrame, bets: DataFrame) -> DataFrame:
 
     ``issued``: (player_id, day, promo_json) where the amount sits under
     ``amount_key`` in JSON text (empty text is no amount); ``bets``:
-    (player_id, day, stake, payout) of free bets placed.
+    (player_id, day, stake, payout) of free bets, where a row that only
+    reports a payout has a null stake and is no bet placed.
     """
     amount = F.get_json_object(F.col("promo_json"), "$.amount").try_cast(MONEY)
     iss = issued.select("player_id", "day", F.lit(1).alias("issued"), F.coalesce(amount, zero()).alias("issued_amount"),
                         F.lit(0).alias("placed"), zero().alias("placed_amount"), F.lit(0).alias("won"),
                         zero().alias("won_amount"))
     bt = bets.select("player_id", "day", F.lit(0).alias("issued"), zero().alias("issued_amount"),
-                     F.lit(1).alias("placed"), F.col("stake").cast(MONEY).alias("placed_amount"),
+                     F.col("stake").isNotNull().cast("int").alias("placed"), F.coalesce(F.col("stake").cast(MONEY), zero()).alias("placed_amount"),
                      (F.col("payout") > 0).cast("int").alias("won"),
                      F.coalesce(F.col("payout").cast(MONEY), zero()).alias("won_amount"))
     return iss.unionByName(bt).groupBy("player_id", "day").agg(
@@ -665,7 +666,7 @@ def product_preferences(rounds: DataFrame, zones=None, sep: str = ", ") -> DataF
     name); both come from one per-(player, game type) partial aggregate.
     """
     from meridian.operators.relational import ordered_string_agg
-    r = (rounds.filter(F.col("outcome") != "void")
+    r = (rounds.filter(F.col("outcome") != "void").dropDuplicates(["round_id"])
          .withColumn("day", local_date(F.col("played_at"), F.col("market"), _zones(zones))))
     per = r.groupBy("market", "player_id", "game_type").agg(
         F.min("day").alias("first_day"),

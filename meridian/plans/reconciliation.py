@@ -488,16 +488,17 @@ def gateway_settlements(transfers: DataFrame, charges: DataFrame) -> DataFrame:
     negative.  Refund fragments of one charge id are summed and keyed by
     the lowest fragment id.  The transfer's fee (gross charges less the
     deposited amount) is spread over its charges in proportion to their
-    gross amount (over its refunds when it holds no payments).
+    gross amount (over its refunds when it holds no payments).  A charge
+    without a transfer yet (null ``transfer_key``) stays, with no fee.
     """
     frag = (charges.groupBy("transfer_key", "charge_id", (F.col("amount") < 0).alias("is_refund"))
             .agg(F.sum("amount").alias("amount"), F.min("fragment_id").alias("fragment_id")))
     gross = frag.groupBy("transfer_key").agg(F.sum(F.when(~F.col("is_refund"), F.col("amount"))).alias("gross"),
                                               F.sum(F.when(F.col("is_refund"), F.col("amount"))).alias("refunds"))
     t = transfers.select(F.col("key").alias("transfer_key"), "deposit_date", F.col("amount").alias("deposited"))
-    per = gross.join(t, "transfer_key").withColumn(
-        "fee", F.coalesce(F.col("gross"), F.lit(0)) + F.coalesce(F.col("refunds"), F.lit(0)) - F.col("deposited"))
-    j = frag.join(per, "transfer_key")
+    per = gross.join(t, "transfer_key", "left").withColumn(
+        "fee", F.coalesce(F.coalesce(F.col("gross"), F.lit(0)) + F.coalesce(F.col("refunds"), F.lit(0)) - F.col("deposited"), F.lit(0)))
+    j = frag.join(per.withColumnRenamed("transfer_key", "_transfer"), F.col("transfer_key").eqNullSafe(F.col("_transfer"))).drop("_transfer")
     gross = F.coalesce(F.col("gross"), F.lit(0))
     refunds = F.coalesce(F.col("refunds"), F.lit(0))
     # The fee is spread over the payments; a transfer of refunds only spreads it over the refunds.
@@ -587,7 +588,7 @@ def matched_transactions(eob: DataFrame, patient: DataFrame, wires: DataFrame, r
 def unified_payment_file(remittances: DataFrame, payments: DataFrame, invoices: DataFrame,
                          claims: DataFrame) -> DataFrame:
     """One payment ledger: remittance claim lines, insurer payments no remittance explains, patient,
-    clinic and comp payments.
+    clinic and comp payments, and payments that were posted to no known invoice.
 
     An insurer payment is explained when its reference equals any key
     variant of a remittance batch's trace number; the variants are exploded
@@ -603,15 +604,16 @@ def unified_payment_file(remittances: DataFrame, payments: DataFrame, invoices:
     explained = keys.select(F.explode(F.array(*[F.col(c) for c in variant_cols])).alias("reference")).filter(
         F.col("reference").isNotNull() & (F.col("reference") != "")).distinct()
     inv = invoices.select(F.col("id").alias("invoice_id"), "order_id", F.col("type").alias("invoice_type"))
-    posted = payments.filter(F.col("voided_by").isNull()).join(inv, "invoice_id")
+    posted = payments.filter(F.col("voided_by").isNull()).join(inv, "invoice_id", "left")
     insurer = posted.filter(F.col("invoice_type") == "Insurer").join(explained, "reference", "left_anti")
-    others = posted.filter(F.col("invoice_type") != "Insurer")
+    others = posted.filter(~F.col("invoice_type").eqNullSafe("Insurer"))
 
     def as_rows(df, source):
         return df.select(source.alias("source"), F.col("id").alias("source_id"), "order_id", "invoice_id", "reference",
                          "method", "amount", F.to_date("paid_at").alias("posted_on"))
 
-    kind = F.when(F.col("method") == "comp", "comp").when(F.col("invoice_type") == "Customer", "patient").otherwise("clinic")
+    kind = F.when(F.col("method") == "comp", "comp").when(F.col("invoice_type") == "Customer", "patient").when(
+        F.col("invoice_type") == "Physician", "clinic").otherwise("unposted")
     return (rem.unionByName(as_rows(insurer, F.lit("insurer_payment"))).unionByName(as_rows(others, kind))
             .withColumn("amount", F.col("amount").cast(MONEY)))
 

@@ -376,9 +376,9 @@ def average_selling_price(flux_applied: DataFrame, self_pay: DataFrame, orders:
             .groupBy("product", F.trunc(F.to_date("completed_on"), "month").alias("month"))
             .agg(F.count("*").alias("orders")))
     j = rev.join(done, ["product", "month"], "full")
-    return j.select("product", "month", F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("revenue"),
-                    F.coalesce("orders", F.lit(0)).alias("orders"),
-                    ratio(F.col("revenue"), F.col("orders")).alias("asp"))
+    return (j.select("product", "month", F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("revenue"),
+                     F.coalesce("orders", F.lit(0)).alias("orders"))
+            .withColumn("asp", ratio(F.col("revenue"), F.col("orders"))))
 
 
 def charge_cap_adjustment(flux_applied: DataFrame, claims: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ WITH r AS (
     CAST(timezone(CASE market WHEN 1 THEN 'America/New_York' WHEN 2 THEN 'America/Chicago' WHEN 3 THEN 'America/Denver'
       WHEN 4 THEN 'America/Los_Angeles' WHEN 5 THEN 'America/Bogota' WHEN 6 THEN 'America/Lima' END,
       played_at AT TIME ZONE 'UTC') AS DATE) AS day
-  FROM game_rounds WHERE outcome <> 'void'
+  FROM (SELECT DISTINCT ON (round_id) * FROM game_rounds) WHERE outcome <> 'void'
 ), per AS (
   SELECT market, player_id, game_type, MIN(day) AS first_day,
     COALESCE(SUM(stake) FILTER (WHERE outcome IN ('won', 'lost', 'push')), 0) AS handle
