@@ -7,7 +7,7 @@ an edit only the touched blocks are encoded again, with a neighbour where the
 edit changes what stands at a block's border.
 
 No token of a byte-level vocabulary spans the place between a character and
-the white space after it, which is why blocks begin there.
+the white space after it, so what is encoded again begins and ends there.
 """
 
 from __future__ import annotations
@@ -48,6 +48,9 @@ PERSONAL = {
 _PERSONAL = re.compile("|".join(f"({pattern})" for pattern in PERSONAL.values()))
 
 
+_MARK, _LETTER = ta.byte_table(".,"), ta.byte_table("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
+
+
 class TokenCounter:
     """Tokens of pre-tokens; each distinct one is encoded once."""
 
@@ -157,8 +160,12 @@ def apply_edits(text: str, tree: SegmentTree, edits: list[tuple[int, int, str]],
 
 
 def _units(texts: ta.Texts) -> np.ndarray:
-    """Where pre-token groups end: white space with the characters behind it, or white space at a text's end."""
-    ends = ta.words(texts).end
+    """Where groups of pre-tokens end: white space with the characters behind it, a mark, or white space at a text's end."""
+    words = ta.words(texts)
+    ends = words.end
+    # a mark behind a word is a token of its own: set apart, it doesn't make the word a new one
+    marked = ends[ends - words.start > 1]
+    marked = marked[_MARK[texts.data[marked - 1]] & _LETTER[texts.data[marked - 2]]] - 1
     last = texts.data[ends - 1] if len(ends) else np.zeros(0, np.uint8)
     wide = np.flatnonzero(last >= 0x80)
     if len(wide):  # Unicode white space before ASCII white space belongs to the same run
@@ -170,7 +177,7 @@ def _units(texts: ta.Texts) -> np.ndarray:
                 same &= content[ends[fits] - back] == byte
             drop[fits[same]] = True
         ends = ends[~drop]
-    return np.union1d(ends, texts.bounds[1:][np.diff(texts.bounds) > 0])
+    return np.union1d(np.concatenate([ends, marked]), texts.bounds[1:][np.diff(texts.bounds) > 0])
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, keep: list[str] | None = None) -> DataFrame:
