@@ -14,6 +14,8 @@ of each rank).
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -31,8 +33,10 @@ from meridian.sources.tables import load
 
 #: Bytes of each of the four numbers of a control byte.
 SIZES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
+#: Texts are encoded in parts of about this many bytes; each looks its distinct words up once.
+ENCODED_BYTES = 8_000_000
 #: Distinct parts of texts that a worker remembers the ids of.
-REMEMBERED = 500_000
+REMEMBERED = 2_000_000
 
 
 def pack(numbers: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -75,31 +79,62 @@ def _bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class LibraryEncoder:
-    """Ids by the tokenizers library, which gets each distinct part between white space once."""
+    """Ids by the tokenizers library, which gets each distinct part between white space once.
+
+    The parts met so far and their ids lie in arrays, so that a batch costs
+    Python steps for its new parts alone.
+    """
 
     def __init__(self, content: str):
         self.words = vocabulary(content)
         if not self.words.drops_space:
             raise ValueError("token files need a tokenizer file that drops white space")
-        self.known: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.ids, self.bounds = pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _learn(self, parts: pa.Array) -> pa.Array:
+        """Encode new parts, and return them in the order in which they are remembered."""
+        simple = pc.match_substring_regex(parts, "^[a-z]+$" if self.words.keeps_words else "^$")
+        words, others = parts.filter(simple), parts.filter(pc.invert(simple))
+        tokenizer, merge = self.words.tokenizer, self.words.tokenizer.model.tokenize
+        encoded = [[token.id for token in merge(x)] for x in words.to_pylist()]  # nothing to normalize or to split
+        encoded += [x.ids for x in tokenizer.encode_batch_fast(others.to_pylist(), add_special_tokens=False)]
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        parts = pa.concat_arrays([words, others])
+        self.known = pa.concat_arrays([self.known, parts])
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, sizes.sum()))
+        self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum(sizes))
+        return parts
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and where those of each text begin."""
-        # a mark behind a word is a token of its own: set apart, it doesn't make the word a new one
-        parts = pc.ascii_split_whitespace(pc.replace_substring_regex(texts.fill_null(""), r"([A-Za-z])([.,]\s)", r"\1 \2"))
+        # marks behind a word are tokens of their own: set apart, they don't make the word a new one
+        parts = pc.ascii_split_whitespace(pc.replace_substring_regex(texts.fill_null(""), r"([A-Za-z])([.,;:!?#$%&*]+\s)", r"\1 \2"))
         coded = parts.flatten().dictionary_encode()
-        distinct, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        distinct = coded.dictionary
+        if self.words.lowers:  # beyond ASCII, lower case can change how accents compose; special tokens keep their case
+            plain = pc.and_not(pc.string_is_ascii(distinct), pc.match_substring(distinct, "<"))
+            distinct = pc.if_else(plain, pc.ascii_lower(distinct), distinct)
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [x for x in distinct if x not in self.known]
-        for part, encoding in zip(new, self.words.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[part] = np.array(encoding.ids, np.uint32).tobytes()
-        ids = [self.known[x] for x in distinct]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        starts, own = np.cumsum(sizes) - sizes, sizes[which]
+            self._forget()
+        place = pc.index_in(distinct, self.known)
+        if place.null_count:
+            before = len(self.known)
+            new = self._learn(distinct.filter(place.is_null()).unique())
+            place = pc.coalesce(place, pc.add(pc.index_in(distinct, new), before).cast(pa.int32()))
+        which = place.to_numpy()[coded.indices.to_numpy()]
+        starts, own = self.bounds[which], np.diff(self.bounds)[which]
         ends = np.append(0, np.cumsum(own))
-        at = np.repeat(starts[which] - ends[:-1], own) + np.arange(ends[-1])
-        return np.frombuffer(b"".join(ids), np.uint32)[at], ends[parts.offsets.to_numpy() - parts.offsets[0].as_py()]
+        at = np.repeat(starts - ends[:-1], own) + np.arange(ends[-1])
+        return self.ids[at], ends[parts.offsets.to_numpy() - parts.offsets[0].as_py()]
+
+
+@lru_cache(maxsize=1)
+def library_encoder(content: str) -> LibraryEncoder:
+    """The encoder of a tokenizer file's content; a Python worker keeps it, and what it remembers, from task to task."""
+    return LibraryEncoder(content)
 
 
 def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_column: str = "doc_id") -> None:
@@ -113,9 +148,9 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int, id
     spark, size = docs.sparkSession, vocabulary(tokenizer).size
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = LibraryEncoder(tokenizer)
+        encoder = library_encoder(tokenizer)
         for batch in batches:
-            for part in parts_of(batch, "text", SLICE_CHARS):
+            for part in parts_of(batch, "text", ENCODED_BYTES):
                 ids, bounds = encoder.encode(part.column("text"))
                 ids = np.insert(ids, bounds[1:], end_id)
                 bounds = bounds + np.arange(len(bounds))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import cached_property, lru_cache
+from string import ascii_lowercase
 
 from tokenizers import Tokenizer
 
@@ -24,6 +26,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 class Vocabulary:
     def __init__(self, content: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker for each core already
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -35,6 +38,8 @@ class Vocabulary:
         self.word_end: str = model.get("end_of_word_suffix") or ""
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
 
+        normalizer = settings.get("normalizer") or {}
+        self.lowers = any(x.get("type") == "Lowercase" for x in normalizer.get("normalizers", [normalizer]))
         split = settings.get("pre_tokenizer") or {}
         self.drops_space = any(x.get("type") == "Split" and x.get("behavior") == "Removed" and x.get("invert") for x in split.get("pretokenizers", [split]))
 
@@ -47,6 +52,11 @@ class Vocabulary:
         """The string of each id."""
         return [self.tokenizer.id_to_token(k) or "" for k in range(self.size)]
 
+    @cached_property
+    def keeps_words(self) -> bool:
+        """Whether a run of small ASCII letters is always one piece, which the model gets unchanged."""
+        return self.pieces(ascii_lowercase) == [ascii_lowercase] and not any(re.fullmatch("[a-z]+", x) for x in self.special)
+
     def pieces(self, text: str) -> list[str]:
         """The text's pieces that are encoded each by itself, in the vocabulary's alphabet."""
         normalizer = self.tokenizer.normalizer

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -149,6 +150,16 @@ def test_token_file_round_trip(spark, docs, rows, tmp_path):
         start += len(ids)
 
 
+def test_encoder_agrees_with_the_library():
+    # made-up marks, control strings, letters that change under normalization, and parts met before
+    texts = [None, "", " \n", "It'S don'T. A.B, c ,d", "a b. c", "it's. it's!! a%%% b.%%", "c<|endoftext|>. <|EndOfText|> x;y;",
+             "T\u0308 t\u0308 \u0130 \u212a K", "the The THE the.", "'s 's' 12a3"]
+    encoder, library = token_files.LibraryEncoder(tokenizer_file(WORD_BPE)), Tokenizer.from_str(tokenizer_file(WORD_BPE))
+    for part in (texts, texts[::-1]):
+        ids, bounds = encoder.encode(pa.array(part, pa.string()))
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [library.encode(x or "", add_special_tokens=False).ids for x in part]
+
+
 def test_numbers_of_all_sizes_pack():
     numbers, bounds = np.array([0, 255, 256, 65535, 65536, 2**24, 2**32 - 1]), np.array([0, 0, 3, 7])
     control, data, controls, _ = token_files.pack(numbers, bounds)
