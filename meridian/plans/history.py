@@ -155,6 +155,29 @@ def fiscal_close_forecast(snapshot: DataFrame, month_offset: int = 1) -> DataFra
             .agg(F.count("*").alias("opportunities"), F.sum("amount").cast(MONEY).alias("amount")))
 
 
+CLOSED_STAGES = ("Closed Won", "Closed Lost")
+
+
+def opportunity_movement(snapshots: DataFrame, start: str, end: str) -> DataFrame:
+    """How the open amount of each opportunity changed between two snapshot dates, and how far its close date slipped.
+
+    ``snapshots`` holds both dates.  Opportunities open on neither are left out.
+    """
+    def on(date: str):
+        return F.max(F.when(F.col("snapshot_date") == as_date(date), F.struct(
+            F.coalesce(F.col("stage").isin(*CLOSED_STAGES), F.lit(False)).alias("closed"), "stage", "amount", "close_date")))
+
+    j = snapshots.groupBy("opportunity_id").agg(on(start).alias("a"), on(end).alias("b"))
+    was_open, is_open = (F.coalesce(~F.col(f"{x}.closed"), F.lit(False)) for x in "ab")
+    before, after = (F.when(o, F.coalesce(f"{x}.amount", F.lit(0))).otherwise(0).cast(MONEY) for o, x in ((was_open, "a"), (is_open, "b")))
+    j = j.filter(was_open | is_open).withColumns({"amount_before": before, "amount_after": after, "change": (after - before).cast(MONEY)})
+    movement = (F.when(F.col("a").isNull(), "created").when(~was_open, "reopened")
+                .when(F.col("b.stage") == "Closed Won", "won").when(F.col("b.stage") == "Closed Lost", "lost")
+                .when(F.col("change") > 0, "increased").when(F.col("change") < 0, "decreased").otherwise("unchanged"))
+    return j.select("opportunity_id", movement.alias("movement"), "amount_before", "amount_after", "change",
+                    F.date_diff("b.close_date", "a.close_date").alias("slip_days"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -191,3 +214,8 @@ def run_opportunity_trend(spark: SparkSession, folder: str) -> DataFrame:
 def run_fiscal_close_forecast(spark: SparkSession, folder: str, snapshot_date=AS_OF) -> DataFrame:
     opps, iv = _intervals(spark, folder)
     return fiscal_close_forecast(snapshot_as_of(iv, opps, [snapshot_date]))
+
+
+def run_opportunity_movement(spark: SparkSession, folder: str, start: str = "2024-09-30", end: str = AS_OF) -> DataFrame:
+    opps, iv = _intervals(spark, folder)
+    return opportunity_movement(snapshot_as_of(iv, opps, [start, end]), start, end)

@@ -795,3 +795,25 @@ def revenue_year_over_year(ledger: DataFrame) -> DataFrame:
 
 def run_revenue_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
     return revenue_year_over_year(RevenueInputs(spark, folder).ledger())
+
+
+def accrual_true_up(flux_applied: DataFrame, caps: DataFrame, order_cash: DataFrame, last_month="2024-04-01") -> DataFrame:
+    """Cash collected on the orders of closed months less the revenue accrued for them, per network and payer side."""
+    j = (flux_applied.filter(F.col("month") <= as_date(last_month))
+         .join(caps.select("order_id", "adjustment"), "order_id", "left").join(order_cash, "order_id", "left"))
+    per = j.groupBy("month", "network").agg(
+        F.count("*").alias("orders"), zsum(z(F.col("payer_revenue")) + z(F.col("adjustment"))).alias("payer_accrued"),
+        zsum(F.col("insurer_cash")).alias("payer_cash"), zsum(F.col("adjusted_patient_revenue")).alias("patient_accrued"),
+        zsum(F.col("patient_cash")).alias("patient_cash"))
+    sides = F.array(*[F.struct(F.concat("network", F.lit(f" {side} True Up")).alias("revenue_type"), "orders",
+                               F.col(f"{side.lower()}_accrued").alias("accrued"), F.col(f"{side.lower()}_cash").alias("cash"))
+                      for side in ("Payer", "Patient")])
+    return per.select("month", F.inline(sides)).withColumn("true_up", (F.col("cash") - F.col("accrued")).cast(MONEY))
+
+
+def run_accrual_true_up(spark: SparkSession, folder: str) -> DataFrame:
+    from meridian.plans.reconciliation import order_level_payments
+    r = RevenueInputs(spark, folder)
+    fa = r.flux_applied()
+    return accrual_true_up(fa, charge_cap_adjustment(fa, r.claims),
+                           order_level_payments(r.orders, r.claims, r.remittances, r.invoices, r.payments))

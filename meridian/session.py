@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -63,6 +64,11 @@ def shared_dir(spark: SparkSession) -> str:
     return _LOCAL_DIRS[app]
 
 
+def job_dir(spark: SparkSession, name: str, folder: str) -> str:
+    """The folder below the shared folder where a job keeps what its next run over the same input folder reads."""
+    return f"{shared_dir(spark)}/{name}/kept-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared folder for one job run."""
     base = shared_dir(spark)

@@ -177,18 +177,19 @@ FROZEN_TABLES = ("bank_deposits", "remittances", "payments", "invoices", "claims
 
 
 def run_table_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprint the reconciliation inputs and store it with its run time."""
-    from meridian.session import run_dir
+    """Fingerprint the reconciliation inputs, and store it with its run time when it differs from the last one."""
+    from meridian.session import job_dir
     from meridian.sources.tables import load
     fp = table_fingerprint({n: (load(spark, folder, n), c) for n, c in FINGERPRINT_TABLES.items()})
-    store_fingerprint(fp, f"{run_dir(spark, 'table_fingerprint')}/fingerprints")
+    store_fingerprint(fp, f"{job_dir(spark, 'table_fingerprint', folder)}/fingerprints")
     return fp
 
 
 def run_freeze_period_snapshot(spark: SparkSession, folder: str, label: str = "2024-12-31") -> DataFrame:
-    from meridian.session import run_dir
+    """Freeze the finance tables of a folder; all labels of one input folder lie side by side."""
+    from meridian.session import job_dir
     from meridian.sources.tables import load
-    root = run_dir(spark, "freeze_period_snapshot")
+    root = job_dir(spark, "freeze_period_snapshot", folder)
     return freeze_snapshot({n: load(spark, folder, n) for n in FROZEN_TABLES}, root, label)
 
 
