@@ -141,9 +141,9 @@ def run_net_created_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_ledger_postings(spark: SparkSession, folder: str) -> DataFrame:
-    """Card payments are the gateway charges; each covers one invoice line."""
+    """Card payments and refunds are the gateway charges; each covers one invoice line."""
     p = load(spark, folder, "payments")
-    charges = (p.filter((F.col("method") == "cc") & F.col("voided_by").isNull())
+    charges = (p.filter(F.col("method").isin("cc", "ref") & F.col("voided_by").isNull())
                .select(F.col("id").alias("txn_id"), F.col("amount").cast("double").alias("amount"),
                        F.to_date("paid_at").alias("charged_on"), F.lit(1).alias("items")))
     return ledger_postings(charges)

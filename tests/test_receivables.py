@@ -3,6 +3,8 @@
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from meridian.plans.history import opportunity_movement
 from meridian.plans.receivables import card_payout_reconciliation, payout_settlements
 from meridian.sources.snapshots import run_table_fingerprint, store_fingerprint, table_fingerprint
@@ -52,3 +54,22 @@ def test_a_job_finds_the_fingerprint_of_its_last_run(spark, data_dir):
         run_table_fingerprint(spark, folder)
     stored = spark.read.parquet(f"{job_dir(spark, 'table_fingerprint', folder)}/fingerprints")
     assert stored.select("run_time").distinct().count() == 1
+
+
+def test_refunds_reach_the_ledgers(spark, data_dir):
+    from meridian.plans.operations import run_ledger_postings
+    payments = spark.read.parquet(f"{data_dir}/sf0.001/payments.parquet").filter("method in ('cc', 'ref') and voided_by is null")
+    ledgers = {r["ledger"]: r for r in run_ledger_postings(spark, f"{data_dir}/sf0.001").collect()}
+    assert ledgers["patient_ar"]["transactions"] == payments.count() > payments.filter("method = 'cc'").count()
+    assert ledgers["patient_ar"]["balance"] == pytest.approx(-float(payments.groupBy().agg({"amount": "sum"}).first()[0]))
+
+
+def test_true_up_is_cash_less_accrual_on_closed_months(spark):
+    from meridian.plans.revenue import accrual_true_up
+    money, closed = "decimal(18,2)", date(2024, 4, 1)
+    accrued = spark.createDataFrame([(1, closed, "INN", Decimal(100), Decimal(20)), (2, closed, "INN", None, None), (3, date(2024, 5, 1), "INN", Decimal(9), Decimal(9))],
+                                    f"order_id long, month date, network string, payer_revenue {money}, adjusted_patient_revenue {money}")
+    caps = spark.createDataFrame([(1, Decimal(-30))], f"order_id long, adjustment {money}")
+    cash = spark.createDataFrame([(1, Decimal(50), Decimal(25)), (2, Decimal(5), Decimal(0))], f"order_id long, insurer_cash {money}, patient_cash {money}")
+    found = {r["revenue_type"]: (r["orders"], r["accrued"], r["cash"], r["true_up"]) for r in accrual_true_up(accrued, caps, cash).collect()}
+    assert found == {"INN Payer True Up": (2, 70, 55, -15), "INN Patient True Up": (2, 20, 25, 5)}
