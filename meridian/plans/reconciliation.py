@@ -5,8 +5,10 @@ keeps every match of its best tier.  The tiers are evaluated in one join:
 both sides are expanded into (tier, key) rows, joined once on equality, the
 per-tier amount and date bands are applied, and the lowest tier per deposit
 is kept.  Since only deposits are consumed, this equals the chain of
-anti-joins written tier by tier.  Empty keys are dropped before the join so
-that short keys cannot become hot join keys.
+anti-joins written tier by tier.  Keys compare as exact text, so an empty key
+(the last eight characters of a trace can all be zeros) matches an empty one;
+the amount and date bands are part of the join condition, and adaptive
+execution splits a key that many rows share.
 """
 
 from __future__ import annotations
@@ -127,7 +129,7 @@ def _explode_keys(df: DataFrame, keys: Sequence[tuple[int, Column]], keep: Seque
     arr = F.array(*[F.struct(F.lit(t).alias("tier"), k.alias("match_key")) for t, k in keys])
     return (df.select(*keep, F.explode(arr).alias("_k"))
             .select(*keep, F.col("_k.tier").alias("tier"), F.col("_k.match_key").alias("match_key"))
-            .filter(F.col("match_key").isNotNull() & (F.col("match_key") != "")))
+            .filter(F.col("match_key").isNotNull()))
 
 
 def _best_tier(matches: DataFrame) -> DataFrame:

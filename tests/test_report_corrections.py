@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from meridian.operators.relational import null_aware_anti_join
 from meridian.plans.activity import free_bet_flow, product_preferences
-from meridian.plans.reconciliation import gateway_settlements
+from meridian.plans.reconciliation import eob_waterfall_match, gateway_settlements
 from meridian.plans.subscriptions import allocate_to_end_customers, partner_attribution
 
 
@@ -48,3 +48,13 @@ def test_install_base_without_unit_takes_no_share(spark):
 def test_nothing_is_in_an_empty_set(spark):
     values = spark.createDataFrame([(1,), (None,)], "a long")
     assert null_aware_anti_join(values, spark.createDataFrame([], "b long"), "a", "b").count() == 2
+
+
+def test_traces_that_end_in_zeros_match_on_the_empty_key(spark):
+    day = date(2024, 1, 5)
+    deposits = spark.createDataFrame([("d1", day, Decimal(70), Decimal(70), None, "12300000000")],
+                                     "key string, deposit_date date, amount decimal(18,2), counted_amount decimal(18,2), memo string, reference string")
+    batches = [(1, "4500000000000", day, Decimal(70)), (2, "4500000000000", day, Decimal(90)), (3, None, day, Decimal(70))]
+    frame = spark.createDataFrame([(*b, Decimal(0)) for b in batches],
+                                  "batch_id long, trace_number string, paid_date date, paid_total decimal(18,2), adjustment_total decimal(18,2)")
+    assert [(r["key"], r["batch_id"], r["tier"]) for r in eob_waterfall_match(deposits, frame).collect()] == [("d1", 1, 2)]
