@@ -4,9 +4,9 @@ Merging by rank has a useful property: the encoding of a string is the only
 split into tokens in which every two neighbours stand as they are when encoded
 together.  So the encoding of a prefix is known from its *last token* alone:
 take that token off, and what remains is a shorter prefix with a last token of
-its own.  The distinct words of a batch are put into a trie, and a depth-first
-walk finds the last token of each node from those of its ancestors.  A prefix
-that a thousand words share is encoded once.
+its own.  Each distinct word of a batch is resolved from its end in this way, and
+the prefixes that were asked for are remembered with their last token and ids.
+A prefix that a thousand words share is encoded once.
 
 Texts are cut at white space, as no token crosses it, and a worker remembers
 the ids of the parts between, so that a frequent word costs one look-up.
