@@ -10,7 +10,10 @@
    a row that is almost equal to an earlier one is only linked to it and goes
    no further.
 3. The links of step 2 make candidate groups.  Inside them, the full shingle
-   sets are compared, and the exact links make the result.
+   sets are compared, and the exact links make the result.  A large group is
+   cut into blocks that share a few representatives, which link most near
+   copies with one another.  Only texts outside the largest linked part then
+   meet the whole group, so that no link is missed.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.llm import text_arrays as ta
@@ -31,6 +34,8 @@ from meridian.sources.tables import load
 SKETCH_BITS = 512
 #: Documents and shingles of a candidate group that one task compares at a time.
 GROUP_DOCS, GROUP_SHINGLES = 1000, 2_000_000
+#: Documents of a large candidate group, on average, that every block of it is compared with first.
+REPRESENTATIVES = 16
 
 
 @dataclass(frozen=True)
@@ -242,14 +247,36 @@ def _exact_links(like: Similarity):
     return work
 
 
+def _blocks(of: Column) -> Column:
+    """Blocks needed for the rows of a group for which ``of`` holds."""
+    return F.ceil(F.greatest(F.count(F.when(of, 1)) / GROUP_DOCS, F.coalesce(F.sum(F.when(of, F.col("n_shingles"))), F.lit(0)) / GROUP_SHINGLES)).cast("int")
+
+
 def _in_parts(members: DataFrame) -> DataFrame:
-    """Cut large candidate groups into blocks, and send each document to every pair of blocks that its own is in."""
-    sizes = members.groupBy("candidates").agg(
-        F.ceil(F.greatest(F.count("*") / GROUP_DOCS, F.sum("n_shingles") / GROUP_SHINGLES)).cast("int").alias("blocks"))
+    """Cut large candidate groups into blocks: each document goes to its own, and a few representatives go to all."""
+    sizes = members.groupBy("candidates").agg(F.count("*").alias("docs"), _blocks(F.lit(True)).alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    return (members.join(sizes, "candidates").withColumn("block", block)
-            .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .filter("blocks = 1 or with <> block")
+    stands = F.pmod(F.xxhash64("node", F.lit(1)), F.col("docs")) < REPRESENTATIVES
+    return (members.join(sizes, "candidates")
+            .withColumn("low", F.explode(F.when(stands, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block))))
+            .select("node", "candidates", "low", F.col("low").alias("high"), "blocks"))
+
+
+def _left_parts(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """Parts in which the documents outside their group's largest linked component meet all others of the group.
+
+    Documents of the largest component are linked already and need not meet each other.
+    """
+    known = members.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    largest = (known.groupBy("candidates", "component").agg(F.count("*").alias("docs"))
+               .groupBy("candidates").agg(F.max_by("component", F.struct("docs", "component")).alias("largest")))
+    known = known.join(largest, "candidates").withColumn("outside", F.col("component") != F.col("largest"))
+    sizes = known.groupBy("candidates").agg(_blocks(F.col("outside")).alias("outer"), _blocks(~F.col("outside")).alias("inner")).filter("outer > 0")
+    spread = F.xxhash64("node")
+    block = F.when(F.col("outside"), F.pmod(spread, F.col("outer"))).otherwise(F.col("outer") + F.pmod(spread, F.col("inner"))).cast("int")
+    last = F.col("outer") - 1 + F.when(F.col("outside"), F.col("inner")).otherwise(0)
+    return (known.join(sizes, "candidates").withColumn("block", block).withColumn("with", F.explode(F.sequence(F.lit(0), last)))
+            .filter("with <> block")
             .select("node", "candidates", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high")))
 
 
@@ -279,10 +306,18 @@ def near_duplicate_groups(docs: DataFrame, like: Similarity = Similarity(), id_c
     members = written(groups.join(classes.select(F.col("first").alias("node"), "n_shingles"), "node"), "candidate-groups")
     # the first row with an id speaks for its class, so that repeated ids don't repeat texts
     wanted = docs.select(node, "text").join(members.select("node"), "node", "left_semi")
-    exact = (wanted.join(_in_parts(members), "node")
-             .repartition("candidates", "low", "high").sortWithinPartitions("candidates", "low", "high", "node")
-             .mapInArrow(_exact_links(like), "a long, b long"))
-    found = connected_components(exact)
+
+    def exact(parts: DataFrame) -> DataFrame:
+        return (wanted.join(parts.select("node", "candidates", "low", "high"), "node")
+                .repartition("candidates", "low", "high").sortWithinPartitions("candidates", "low", "high", "node")
+                .mapInArrow(_exact_links(like), "a long, b long"))
+
+    parts = _in_parts(members)
+    found = connected_components(exact(parts))
+    large = parts.filter("blocks > 1").select("candidates").distinct()
+    if not large.isEmpty():
+        left = _left_parts(members.join(large, "candidates", "left_semi"), found)
+        found = connected_components(exact(left).unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
     named = (classes.select(*same, "first").join(found, F.col("first") == F.col("node"), "left")
              .select(*same, F.coalesce("component", "first").alias("component_id")))

@@ -98,6 +98,28 @@ def test_near_duplicates(docs, rows):
     assert found == {i: (len(s), component[i], component[i] == i) for i, s in sets.items()}
 
 
+def test_large_groups_of_near_copies(spark, monkeypatch):
+    """Made-up texts that drift apart word by word: some are linked only through others, and blocks split them all."""
+    rng, words, texts = random.Random(9), [f"w{k}" for k in range(150)], []
+    for k in range(160):
+        words[rng.randrange(150)] = f"new{k}"
+        texts.append(" ".join(words))
+        if k % 8 == 0:
+            texts.append(" ".join(w if j % 40 else f"far{k}" for j, w in enumerate(words)))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = lambda: sorted(map(tuple, near_duplicates.near_duplicate_groups(frame).collect()))
+    whole = groups()
+    monkeypatch.setattr(near_duplicates, "GROUP_DOCS", 20)
+    monkeypatch.setattr(near_duplicates, "REPRESENTATIVES", 2)
+    assert groups() == whole
+
+
+def test_texts_sent_for_a_large_group_grow_with_its_size(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "GROUP_DOCS", 20)
+    members = spark.range(1000).selectExpr("id as node", "0L as candidates", "50L as n_shingles")
+    assert near_duplicates._in_parts(members).count() < 3000
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(60)] + [(100, 101)], "a long, b long")
     assert {r["node"]: r["component"] for r in connected_components(edges).collect()} == {**{k: 0 for k in range(61)}, 100: 100, 101: 100}
