@@ -117,7 +117,7 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
                 "kept_text": ta.keep_spans(texts, lines, ~dropped)}
 
     carried = [c for c in docs.columns if c not in ("n_lines", "n_dropped", "kept_text", "text_key", "frequent_lines")]
-    return (add_columns(keyed.select(*carried, "text_key").join(frequent, "text_key", "left"),
+    return (add_columns(keyed.select(*carried, "text_key").join(frequent.hint("merge"), "text_key", "left"),
                         "n_lines long, n_dropped long, kept_text string", rewrite)
             .select(*carried, "n_lines", "n_dropped", "kept_text"))
 
