@@ -22,8 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from meridian.llm.frames import written
+from meridian.llm.prefix_bpe import parts_of
 from meridian.llm.vocabulary import BYTE_BPE, tokenizer_file, vocabulary
 
+#: Turns are encoded together up to about this many bytes.
+ENCODED_BYTES = 1 << 20
+
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 #: What may follow "<" or "[" in a control string of this template or of other common ones.
 _CONTROL = r"(\|(?:im_start|im_end|endoftext)\||/?s>|/?INST\]|</?SYS>>)"
@@ -55,8 +59,9 @@ def conversation_paths(turns: DataFrame) -> DataFrame:
     """
     turn = F.struct(F.col("turn").cast("long").alias("turn"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     ordered = turns.filter("conv_id is not null").groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
-    step = lambda path, t: F.concat(path, F.array(F.md5(F.concat_ws("\n", F.element_at(path, -1), F.md5(t["role"]), F.md5(t["text"])))))
-    path = F.aggregate("turns", F.array(F.lit("")), step)
+    digest = lambda x: F.unhex(F.md5(x))
+    step = lambda path, t: F.concat(path, F.array(digest(F.concat(F.element_at(path, -1), digest(t["role"]), digest(t["text"])))))
+    path = F.aggregate("turns", F.array(F.unhex(F.lit(""))), step)
     return ordered.withColumn("path", F.slice(path, 2, F.size("turns")))
 
 
@@ -64,35 +69,41 @@ def _encode_nodes(tokenizer: str):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = vocabulary(tokenizer).tokenizer
         encoder.encode_special_tokens = True
-        for batch in batches:
-            parts = []
-            for role, text in zip(batch.column("role").to_pylist(), batch.column("text").to_pylist()):
-                parts += [f"{OPEN}{quote(role, safe='')}\n", escape(text), f"{CLOSE}\n"]
-            ids = [x.ids for x in encoder.encode_batch_fast(parts, add_special_tokens=False)]
-            heads, bodies, ends = ids[::3], ids[1::3], ids[2::3]
+        frames: dict[str, list[int]] = {}
+
+        def framing(text: str) -> list[int]:
+            if text not in frames:
+                frames[text] = encoder.encode(text, add_special_tokens=False).ids
+            return frames[text]
+
+        end = framing(f"{CLOSE}\n")
+        for batch in (part for whole in batches for part in parts_of(whole, "text", ENCODED_BYTES)):
+            if len(frames) > 1000:
+                frames.clear()
+            heads = [framing(f"{OPEN}{quote(role, safe='')}\n") for role in batch.column("role").to_pylist()]
+            bodies = [x.ids for x in encoder.encode_batch_fast([escape(text) for text in batch.column("text").to_pylist()], add_special_tokens=False)]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("node", "path", "role")), pa.array([a + b + c for a, b, c in zip(heads, bodies, ends)], pa.list_(pa.int32())),
+                [*(batch.column(c) for c in ("node", "path", "role")), pa.array([a + b + end for a, b in zip(heads, bodies)], pa.list_(pa.int32())),
                  pa.array([len(a) for a in heads], pa.int32()), pa.array([len(a) + len(b) for a, b in zip(heads, bodies)], pa.int32())],
                 names=["node", "path", "role", "token_ids", "text_from", "text_to"])
     return work
 
 
 def _walk(nodes: DataFrame) -> DataFrame:
-    """Attach ``start``: the tokens of the same tree that come before a node in depth-first order.
+    """``(node, path, n_tokens, tree, start)``; ``start`` counts the tokens of the same tree that come before in depth-first order.
 
     Paths sort depth first.  A tree may hold a large share of all nodes, so it
     is laid over several range partitions; each sums up its own piece, and the
     pieces' totals give where each begins.
     """
     partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = written(nodes.repartitionByRange(partitions, "path").withColumn("piece", F.spark_partition_id()), "chat-nodes")
-    sizes = placed.select("node", "path", "piece", F.element_at("path", 1).alias("tree"), F.size("token_ids").alias("n_tokens"))
+    sizes = written(nodes.select("node", "path", F.element_at("path", 1).alias("tree"), F.size("token_ids").alias("n_tokens"))
+                    .repartitionByRange(partitions, "path").withColumn("piece", F.spark_partition_id()), "chat-order")
     before = lambda *by: F.coalesce(F.sum("n_tokens").over(by[0].rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     pieces = (sizes.groupBy("tree", "piece").agg(F.sum("n_tokens").alias("n_tokens"))
               .select("tree", "piece", before(Window.partitionBy("tree").orderBy("piece")).alias("piece_start")))
-    starts = (sizes.withColumn("own_start", before(Window.partitionBy("tree", "piece").orderBy("path"))).join(pieces, ["tree", "piece"])
-              .select("node", "tree", (F.col("piece_start") + F.col("own_start")).alias("start")))
-    return placed.drop("piece").join(starts, "node")
+    return (sizes.withColumn("own_start", before(Window.partitionBy("tree", "piece").orderBy("path"))).join(pieces, ["tree", "piece"])
+            .select("node", "path", "n_tokens", "tree", (F.col("piece_start") + F.col("own_start")).alias("start")))
 
 
 def build_trees(turns: DataFrame, tokenizer: str) -> tuple[DataFrame, DataFrame]:
@@ -111,14 +122,16 @@ def build_trees(turns: DataFrame, tokenizer: str) -> tuple[DataFrame, DataFrame]
         F.element_at("path", F.col("depth") + 1).alias("node"), F.slice("path", 1, F.col("depth") + 1).alias("path"), "turn.role", "turn.text")
     schema = StructType([*(each.schema[c] for c in ("node", "path", "role")), StructField("token_ids", ArrayType(IntegerType())),
                          StructField("text_from", IntegerType()), StructField("text_to", IntegerType())])
-    nodes = written(_walk(each.dropDuplicates(["node"]).mapInArrow(_encode_nodes(tokenizer), schema)), "chat-walk")
+    encoded = written(each.dropDuplicates(["node"]).mapInArrow(_encode_nodes(tokenizer), schema), "chat-nodes")
+    walk = written(_walk(encoded), "chat-walk")
 
-    above = (nodes.select("node", F.explode(F.slice("path", 1, F.size("path") - 1)).alias("ancestor"))
-             .join(nodes.select(F.col("node").alias("ancestor"), "start", F.size("token_ids").alias("size")), "ancestor")
+    above = (walk.select("node", F.explode(F.slice("path", 1, F.size("path") - 1)).alias("ancestor"))
+             .join(walk.select(F.col("node").alias("ancestor"), "start", F.col("n_tokens").alias("size")), "ancestor")
              .groupBy("node").agg(F.array_sort(F.collect_list(F.struct("start", (F.col("start") + F.col("size")).alias("end")))).alias("attends"),
                                   F.sum("size").alias("position")))
     none = F.array().cast("array<struct<start:bigint,end:bigint>>")
     trained = F.col("role") == "assistant"
+    nodes = encoded.drop("path").join(walk.select("node", "tree", "start"), "node")
     return (nodes.join(above, "node", "left").select(
         "tree", "node", "start", F.coalesce("position", F.lit(0)).alias("position"), "token_ids",
         F.when(trained, F.col("text_from")).otherwise(0).alias("loss_from"), F.when(trained, F.col("text_to")).otherwise(0).alias("loss_to"),
@@ -132,7 +145,7 @@ def read_conversations(nodes: DataFrame, talks: DataFrame, tokenizer: str) -> Da
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = vocabulary(tokenizer).tokenizer.decode_batch
-        for batch in batches:
+        for batch in (batch.slice(k, 500) for batch in batches for k in range(0, len(batch), 500)):
             formatted, losses = [], []
             for row in batch.column("nodes"):
                 path = row.as_py()
