@@ -170,6 +170,8 @@ def _compare(tree: DistanceTree, anchors: pa.RecordBatch, vectors: list, width:
     own_ids, own_labels = np.asarray(anchors.column("vec_id")), np.asarray(anchors.column("label"))
     windows = anchors.column("windows").to_pylist()
     alive = tree.may_hold(queries, *least_most)
+    best = np.zeros((0, 4), np.int64)  # anchor, window, found id and score of the first rows so far
+    waiting: list[np.ndarray] = []
     for start, end in zip([0, *edges], [*edges, len(ids)]):
         rows = np.flatnonzero(alive[:, leaves[start]])
         for begin in range(start, end, _AT_ONCE // 8):
@@ -184,10 +186,26 @@ def _compare(tree: DistanceTree, anchors: pa.RecordBatch, vectors: list, width:
                     window = [windows[r][k] if k < len(windows[r]) else {"id": -1, "least": 1, "most": 0} for r in some]
                     low, high = (np.array([w[c] for w in window])[:, None] for c in ("least", "most"))
                     row, column = _first(scores, fits & (scores >= low) & (scores <= high), ids[begin:to], wanted)
-                    if len(row):
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(own_ids[some[row]]), pa.array(np.array([w["id"] for w in window])[row]), pa.array(ids[begin:to][column]),
-                             pa.array(scores[row, column].astype(np.int64))], names=["anchor_id", "window_id", "found_id", "score"])
+                    waiting.append(np.column_stack([some[row], np.full(len(row), k), ids[begin:to][column], scores[row, column].astype(np.int64)]))
+                if sum(map(len, waiting)) > _AT_ONCE:
+                    best, waiting = _first_of_each([best, *waiting], wanted), []
+    best = _first_of_each([best, *waiting], wanted)
+    names = np.array([windows[r][k]["id"] for r, k in best[:, :2].tolist()], np.int64)
+    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (own_ids[best[:, 0]], names, best[:, 2].copy(), best[:, 3].copy())],
+                                     names=["anchor_id", "window_id", "found_id", "score"])
+
+
+def _first_of_each(found: list[np.ndarray], wanted: int) -> np.ndarray:
+    """The first rows of each anchor and window, without repeated ones."""
+    rows = np.concatenate(found)
+    rows = rows[np.lexsort((rows[:, 2], -rows[:, 3], rows[:, 1], rows[:, 0]))]
+    new = np.ones(len(rows), bool)
+    new[1:] = (rows[1:] != rows[:-1]).any(1)
+    rows = rows[new]
+    new = np.ones(len(rows), bool)
+    new[1:] = (rows[1:, :2] != rows[:-1, :2]).any(1)
+    first = np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0))
+    return rows[np.arange(len(rows)) - first < wanted]
 
 
 def _ranked(found: DataFrame, wanted: int) -> DataFrame:
