@@ -205,3 +205,59 @@ def occurrence_number(df: DataFrame, group: Sequence[str], order: Sequence[str],
     return (local.join(offsets, [*group, "_piece"])
             .withColumn(alias, (F.col("_local") + F.col("_offset")).cast("int"))
             .drop("_piece", "_local", "_offset"))
+
+
+def band_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_date: str, right_date: str,
+              least: int, most: int) -> DataFrame:
+    """Join rows that are equal in ``keys`` and whose left date lies ``least`` to ``most`` days after the right one.
+
+    Time is cut into buckets as wide as the band, so a right row's band lies in
+    two of them at most; it is sent to these, and a left row to its own.  A key
+    that recurs over years then only meets rows of about the same time.  Other
+    columns must have different names on the two sides.
+    """
+    width = most - least + 1
+    bucket = lambda day: F.floor(F.datediff(day, F.lit("1970-01-01").cast("date")) / width)
+    near = F.array_distinct(F.array(*[bucket(F.date_add(F.col(right_date), d)) for d in (least, most)]))
+    pairs = left.withColumn("_bucket", bucket(F.col(left_date))).join(right.withColumn("_bucket", F.explode(near)), [*keys, "_bucket"])
+    return pairs.filter(F.datediff(left_date, right_date).between(least, most)).drop("_bucket")
+
+
+def merge_intervals(df: DataFrame, keys: Sequence[str], start: str, end: str, gap_days: int = 1) -> DataFrame:
+    """One row for each stretch of time that a key's intervals cover: ``(*keys, start, end)``.
+
+    An interval continues a stretch when it starts less than ``gap_days`` days
+    after the latest end before it.  A null end is open and takes in all that
+    follows.  A key's intervals are sorted in one task.
+    """
+    far = F.lit("9999-12-31").cast("date")
+    by_start = Window.partitionBy(*keys).orderBy(start, F.coalesce(F.col(end), far))
+    latest = F.max(F.coalesce(F.col(end), far)).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    fresh = latest.isNull() | (F.datediff(start, latest) >= gap_days)
+    numbered = (df.select(*keys, start, end).withColumn("_fresh", fresh.cast("int"))
+                .withColumn("_stretch", F.sum("_fresh").over(by_start.rowsBetween(Window.unboundedPreceding, 0))))
+    last = F.max(F.coalesce(F.col(end), far))
+    return (numbered.groupBy(*keys, "_stretch").agg(F.min(start).alias(start), F.when(last < far, last).alias(end)).drop("_stretch"))
+
+
+def split_to_the_cent(df: DataFrame, keys: Sequence[str], total: str, weight: str, tie: str, alias: str) -> DataFrame:
+    """Split each key's ``total`` over its rows by ``weight``, in whole cents that add up to it exactly.
+
+    Each part is cut towards zero; the missing cents go one by one to the
+    parts that lost most, ties to the smaller ``tie``.  Rows whose weight isn't
+    above zero get nothing, and so do all rows of a key without such a weight.
+    ``total`` is the same on all rows of a key.  Works in whole numbers, so
+    nothing is lost to rounding.
+    """
+    cents = lambda c: (F.col(c) * 100).cast("decimal(19,0)")
+    whole, used = F.abs(cents(total)), F.greatest(cents(weight), F.lit(0).cast("decimal(19,0)"))
+    group = Window.partitionBy(*keys)
+    shares = df.withColumn("_used", used).withColumn("_all", F.sum("_used").over(group).cast("decimal(19,0)"))
+    shares = (shares.withColumn("_product", (whole * F.col("_used")).cast("decimal(38,0)"))
+              .withColumn("_lost", F.when(F.col("_all") > 0, F.col("_product") % F.col("_all")).otherwise(0))
+              .withColumn("_part", F.when(F.col("_all") > 0, F.expr("_product div _all")).otherwise(0)))
+    missing = F.when(F.col("_all") > 0, whole - F.sum("_part").over(group)).otherwise(0)
+    rank = F.row_number().over(group.orderBy(F.desc("_lost"), tie))
+    shares = shares.withColumn("_missing", missing).withColumn("_rank", rank)
+    part = (F.col("_part") + (F.col("_rank") <= F.col("_missing")).cast("int")) * F.signum(F.col(total)).cast("int")
+    return shares.withColumn(alias, (part.cast("decimal(20,0)") / 100).cast("decimal(18,2)")).drop("_used", "_all", "_product", "_lost", "_part", "_missing", "_rank")

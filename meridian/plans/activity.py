@@ -22,6 +22,7 @@ from meridian.functions.dates import (DEFAULT_MARKET_ZONES, as_date, local_date,
                                       week_start)
 from meridian.functions.money import MONEY, zero, ratio, z, zsum
 from meridian.operators.relational import date_spine, dedupe_copies
+from meridian.sources.part_store import around_days, read_parts, refresh_changed
 from meridian.sources.tables import load
 
 START = "2023-01-01"
@@ -154,6 +155,17 @@ def daily_game_stats(rounds: DataFrame, zones: Mapping[int, str] | None = None)
                       (F.col("handle") - F.col("wins") + F.col("adjustments")).cast(MONEY).alias("ggr"))
 
 
+def refresh_daily_game_stats(rounds: DataFrame, path: str, zones: Mapping[int, str] | None = None) -> list:
+    """Rebuild the stored statistics of the local days whose rounds have changed, late ones included; returns these days."""
+    build = lambda rows: daily_game_stats(rows, zones).withColumn("part", F.col("day"))
+    return refresh_changed(rounds, local_date(F.col("played_at"), F.col("market"), _zones(zones)), path, build,
+                           prune=around_days("played_at"), spread_by=["market", "player_id"])
+
+
+def stored_daily_game_stats(spark: SparkSession, path: str) -> DataFrame:
+    return read_parts(spark, path).drop("part")
+
+
 def daily_cash_flow(wallet: DataFrame, zones: Mapping[int, str] | None = None) -> DataFrame:
     """Approved deposits, withdrawals and signed corrections per player and local day.
 
@@ -380,6 +392,48 @@ def poker_kpis(games: DataFrame) -> DataFrame:
                       ratio(revenue, F.col("players")).alias("revenue_per_player"))
 
 
+def player_cohort_value(players: DataFrame, facts: DataFrame, zones=None, start=START, as_of=AS_OF) -> DataFrame:
+    """Retention and cumulative net revenue of each signup-month cohort, month by month and per market.
+
+    ``facts`` are the sparse daily facts, so players and days without activity
+    cost nothing; the months without any are filled in per cohort.
+    """
+    b = calendar_bounds(players, zones, start, as_of).withColumn("cohort", month_start(F.col("signup_day")))
+    size = b.groupBy("market", "cohort").agg(F.count("*").alias("players"))
+    active = (facts.select("market", "player_id", "day", "bets", (z(F.col("ggr")) - z(F.col("bonus_handle"))).alias("ngr"))
+              .join(b.select("market", "player_id", "cohort", "from_day", "to_day"), ["market", "player_id"])
+              .filter(F.col("day").between(F.greatest("from_day", "cohort"), F.col("to_day"))).withColumn("month", month_start(F.col("day"))))
+    monthly = per_player_then_grain(active, ["market", "cohort", "month"], {"ngr": F.col("ngr")}, {"active": F.col("bets") > 0})
+    first, last = F.greatest("cohort", month_start(as_date(start))), month_start(as_date(as_of))
+    spine = size.filter(first <= last).select("market", "cohort", "players", F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("month"))
+    so_far = Window.partitionBy("market", "cohort").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)  # one row per month
+    j = (spine.join(monthly, ["market", "cohort", "month"], "left").withColumns({"active": F.coalesce("active", F.lit(0)).cast("long"), "ngr": z(F.col("ngr")).cast(MONEY)})
+         .withColumn("cumulative_ngr", F.sum("ngr").over(so_far).cast(MONEY)))
+    return j.select("market", "cohort", "month", F.months_between("month", "cohort").cast("int").alias("month_no"), "players", "active",
+                    ratio(F.col("active"), F.col("players")).alias("retention"), "ngr", "cumulative_ngr", ratio(F.col("cumulative_ngr"), F.col("players")).alias("value_per_player"))
+
+
+def daily_player_sketches(rounds: DataFrame, zones=None, precision: int = 14) -> DataFrame:
+    """One mergeable sketch of the distinct bettors per market and day; copies of a round change nothing."""
+    return (counted_rounds(rounds, zones, dedupe=False).groupBy("market", "day")
+            .agg(F.hll_sketch_agg("player_id", F.lit(precision)).alias("bettors")))
+
+
+def player_stickiness(sketches: DataFrame, windows=(1, 7, 30)) -> DataFrame:
+    """Approximate distinct bettors per market over the days that end with each day, from stored daily sketches.
+
+    Each sketch goes to every day whose window holds it and is merged there;
+    the rounds are not read again.  With a precision of 14 the standard error
+    is below 1 %.
+    """
+    span = sketches.groupBy("market").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    spine = span.select("market", "last", F.explode(date_spine(F.col("first"), F.col("last"))).alias("day"))
+    spread = sketches.select("market", "bettors", F.posexplode(F.sequence(F.col("day"), F.date_add("day", max(windows) - 1))).alias("age", "day"))
+    merged = spread.groupBy("market", "day").agg(*[
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < n, F.col("bettors")))).alias(f"players_{n}") for n in windows])
+    return spine.join(merged, ["market", "day"], "left").select("market", "day", *[F.coalesce(f"players_{n}", F.lit(0)).cast("long").alias(f"players_{n}") for n in windows])
+
+
 # ---------------------------------------------------------------- per-player sequences
 
 
@@ -681,3 +735,16 @@ def product_preferences(rounds: DataFrame, zones=None, sep: str = ", ") -> DataF
 
 def run_product_preferences(spark: SparkSession, folder: str) -> DataFrame:
     return product_preferences(load(spark, folder, "game_rounds"))
+
+
+def run_player_cohort_value(spark: SparkSession, folder: str) -> DataFrame:
+    g = GamingInputs(spark, folder)
+    return player_cohort_value(g.players, g.facts())
+
+
+def run_player_stickiness(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a sketch per market and day, and answer from the stored ones."""
+    from meridian.session import run_dir
+    from meridian.sources.writers import write_and_read
+    path = f"{run_dir(spark, 'player_stickiness')}/daily_players"
+    return player_stickiness(write_and_read(daily_player_sketches(load(spark, folder, "game_rounds")), path, sort_by=["market", "day"]))

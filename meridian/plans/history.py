@@ -10,13 +10,14 @@ intervals, not with intervals x days.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meridian.functions.dates import as_date, fiscal_quarter, fiscal_year
-from meridian.functions.money import MONEY
+from meridian.functions.money import MONEY, ratio, zsum
 from meridian.operators.relational import date_spine
 from meridian.sources.tables import load
 
@@ -178,6 +179,39 @@ def opportunity_movement(snapshots: DataFrame, start: str, end: str) -> DataFram
                     F.date_diff("b.close_date", "a.close_date").alias("slip_days"))
 
 
+def fiscal_quarters(start: str, end: str, first_month: int = 2) -> list[tuple[dt.date, dt.date]]:
+    """First and last day of each fiscal quarter that lies wholly between two dates."""
+    first, last = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end))
+    months = [dt.date(n // 12, n % 12 + 1, 1) for n in range(first.year * 12, last.year * 12 + 16) if (n + 1 - first_month) % 3 == 0]
+    return [(a, b - dt.timedelta(days=1)) for a, b in zip(months, months[1:]) if a >= first and b - dt.timedelta(days=1) <= last]
+
+
+def forecast_accuracy(intervals: DataFrame, opportunities: DataFrame, start="2023-02-01", end="2024-10-31") -> DataFrame:
+    """What was expected to close in each fiscal quarter on its first day, and what was won by its last, per forecast category.
+
+    Expected are the opportunities open on the first day with a close date in
+    the quarter.  Each one's two snapshots meet in one grouping.
+    """
+    quarters = fiscal_quarters(start, end)
+    if not quarters:
+        return opportunities.limit(0).select(F.lit(None).cast("date").alias("quarter_start"), "forecast", *[F.lit(0).cast(t).alias(c) for c, t in (
+            ("expected", "long"), ("expected_amount", MONEY), ("won", "long"), ("lost", "long"), ("slipped", "long"), ("won_amount", MONEY), ("accuracy", "double"))])
+    day = F.col("snapshot_date")
+    ends = F.create_map(*[F.lit(x) for a, b in quarters for x in (b, a)])
+    snapshots = snapshot_as_of(intervals, opportunities, [str(d) for q in quarters for d in q])
+    last_day = F.create_map(*[F.lit(x) for q in quarters for x in q])
+    q = snapshots.withColumn("quarter_start", F.coalesce(F.try_element_at(ends, day), day)).withColumn("is_first", day == F.col("quarter_start"))
+    pick = lambda flag: F.max(F.when(flag, F.struct("stage", "forecast", "close_date", F.coalesce("amount", F.lit(0)).cast(MONEY).alias("amount"))))
+    j = q.groupBy("quarter_start", "opportunity_id").agg(pick(F.col("is_first")).alias("a"), pick(~F.col("is_first")).alias("b"))
+    was_open = F.col("a").isNotNull() & ~F.coalesce(F.col("a.stage").isin(*CLOSED_STAGES), F.lit(False))
+    j = j.filter(was_open & F.col("a.close_date").between(F.col("quarter_start"), last_day[F.col("quarter_start")]))
+    won, lost = (F.coalesce(F.col("b.stage") == s, F.lit(False)) for s in ("Closed Won", "Closed Lost"))
+    out = j.groupBy("quarter_start", F.col("a.forecast").alias("forecast")).agg(
+        F.count("*").alias("expected"), zsum(F.col("a.amount")).alias("expected_amount"), F.count(F.when(won, True)).alias("won"),
+        F.count(F.when(lost, True)).alias("lost"), F.count(F.when(~won & ~lost, True)).alias("slipped"), zsum(F.when(won, F.col("b.amount"))).alias("won_amount"))
+    return out.withColumn("accuracy", ratio(F.col("won_amount"), F.col("expected_amount")))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -219,3 +253,8 @@ def run_fiscal_close_forecast(spark: SparkSession, folder: str, snapshot_date=AS
 def run_opportunity_movement(spark: SparkSession, folder: str, start: str = "2024-09-30", end: str = AS_OF) -> DataFrame:
     opps, iv = _intervals(spark, folder)
     return opportunity_movement(snapshot_as_of(iv, opps, [start, end]), start, end)
+
+
+def run_forecast_accuracy(spark: SparkSession, folder: str, start: str = "2023-02-01", end: str = "2024-10-31") -> DataFrame:
+    opps, iv = _intervals(spark, folder)
+    return forecast_accuracy(iv, opps, start, end)

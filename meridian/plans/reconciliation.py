@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from meridian.functions.dates import as_date
 from meridian.functions.keys import last8_stripped, memo_trace, strip_zeros, variants
 from meridian.functions.money import MONEY, zero, zsum
+from meridian.operators.relational import band_join
 from meridian.sources.tables import load
 
 CUTOVER = "2023-08-29"
@@ -211,10 +212,8 @@ def _unmatched_pairs(unified: DataFrame, eob: DataFrame, batches: DataFrame):
 def match_by_amount(unified: DataFrame, eob: DataFrame, batches: DataFrame, max_days: int = 5) -> DataFrame:
     """With no usable reference: batch net amount equals the deposit, paid 0 to ``max_days`` days before."""
     dep, bat = _unmatched_pairs(unified, eob, batches)
-    j = dep.join(bat.withColumnRenamed("amount", "batch_amount"), dep["amount"] == F.col("batch_amount"))
-    gap = F.datediff("deposit_date", "paid_date")
-    return (j.filter((gap >= 0) & (gap <= max_days))
-            .select("key", "batch_id", "amount", gap.alias("day_gap")))
+    return (band_join(dep, bat, ["amount"], "deposit_date", "paid_date", 0, max_days)
+            .select("key", "batch_id", "amount", F.datediff("deposit_date", "paid_date").alias("day_gap")))
 
 
 def match_by_occurrence(unified: DataFrame, eob: DataFrame, batches: DataFrame, max_days: int = 30) -> DataFrame:
@@ -238,16 +237,16 @@ def match_via_crosswalk(unified: DataFrame, eob: DataFrame, batches: DataFrame,
 
     ``crosswalk`` has (check_number, xw_date); a batch is found by its
     zero-stripped trace number.  The deposit date must equal the translated
-    date and fall 0 to ``max_days - 1`` days after the batch's paid date.
+    date and lie less than ``max_days`` days before or after the batch's paid date.
     """
     dep = (match_candidates(unified).filter(F.col("source") == "lockbox")
            .join(eob.select("key"), "key", "left_anti").select("key", "deposit_date", "amount"))
-    bat = batches_with_keys(batches).select("batch_id", "paid_date", "paid_total",
+    bat = batches_with_keys(batches.filter(F.col("method") == "CHK")).select("batch_id", "paid_date", "paid_total",
                                             F.col("stripped").alias("check_number"))
     xw = crosswalk.select("check_number", "xw_date").distinct().join(bat, "check_number")
     j = dep.join(xw, dep["deposit_date"] == xw["xw_date"])
     gap = F.datediff("deposit_date", "paid_date")
-    return (j.filter((gap >= 0) & (gap < max_days))
+    return (j.filter(F.abs(gap) < max_days)
             .select("key", "batch_id", F.col("amount").alias("deposit_amount"), "paid_total").distinct())
 
 

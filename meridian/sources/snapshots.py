@@ -56,18 +56,15 @@ def store_fingerprint(fingerprint: DataFrame, path: str, run_time: dt.datetime |
 
 
 def freeze_snapshot(tables: Mapping[str, DataFrame], root: str, label: str) -> DataFrame:
-    """Copy each table whole under ``root/<table>/snapshot=<label>``; report rows copied.
+    """Copy each table whole to ``root/<table>/snapshot=<label>``; report rows copied.
 
-    Only that label's partition is replaced (dynamic partition overwrite), so
-    other frozen labels stay untouched and a rerun under the same label is
-    idempotent.
+    Freezing again under a label replaces what it stands for, also when a
+    table has become empty: each copy is a new version, and the newest counts.
     """
     spark = next(iter(tables.values())).sparkSession
     counts = []
     for name, df in tables.items():
-        path = f"{root}/{name}"
-        (df.withColumn("snapshot", F.lit(label)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot").parquet(path))
+        write_version(df, f"{root}/{name}/snapshot={label}")
         counts.append(read_snapshot(spark, root, name, label).agg(F.count("*").alias("rows"))
                       .select(F.lit(label).alias("snapshot"), F.lit(name).alias("table_name"), "rows"))
     out = counts[0]
@@ -77,8 +74,11 @@ def freeze_snapshot(tables: Mapping[str, DataFrame], root: str, label: str) -> D
 
 
 def read_snapshot(spark: SparkSession, root: str, table: str, label: str) -> DataFrame:
-    """A frozen table by label (partition-pruned read)."""
-    return spark.read.parquet(f"{root}/{table}").filter(F.col("snapshot") == label).drop("snapshot")
+    """A frozen table by label."""
+    newest = newest_version(spark, f"{root}/{table}/snapshot={label}")
+    if newest is None:
+        raise ValueError(f"{table} was never frozen under {label}")
+    return spark.read.parquet(newest[1])
 
 
 def refresh_partitions(fresh: DataFrame, path: str, partition_col: str, from_value) -> None:
@@ -130,18 +130,42 @@ def merge_counts(ledger: DataFrame, source: DataFrame) -> DataFrame:
                        & F.col("s_ref").isNotNull(), True)).alias("patched"))
 
 
-def write_version(df: DataFrame, root: str) -> str:
+def merge_into_stored_ledger(path: str, source: DataFrame, invoices: DataFrame, range_size: int = 100_000) -> DataFrame:
+    """Merge source payments into the ledger stored under ``path``; returns inserted, deleted and patched counts.
+
+    The ledger lies in ranges of ids.  Only the ranges that the source names
+    are read, and only those whose rows change are written, so a small merge
+    leaves the other files as they are and a second run of it writes nothing.
+    """
+    from meridian.sources.part_store import read_parts, refresh_changed
+    part = F.floor(F.col("id") / range_size)
+    touched = sorted(r[0] for r in source.select(part).distinct().collect())
+    ledger = read_parts(source.sparkSession, path, only=touched).drop("part")
+    counts = merge_counts(ledger, source).checkpoint()
+    refresh_changed(merge_ledger(ledger, source, invoices), part, path, spread_by=["id"], within=touched)
+    return counts
+
+
+def _versions(spark: SparkSession, root: str) -> dict[int, bool]:
+    """Numbers of the versions under ``root``, and whether each was written to its end."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return {}
+    found = [x.getPath() for x in fs.listStatus(path) if x.getPath().getName().startswith("version=")]
+    return {int(p.getName().split("=")[1]): fs.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")) for p in found}
+
+
+def newest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """Number and path of the last version that was written to its end, if there is any."""
+    whole = [number for number, done in _versions(spark, root).items() if done]
+    return (max(whole), f"{root}/version={max(whole)}") if whole else None
+
+
+def write_version(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as the next numbered version under ``root``; returns its path."""
-    spark = df.sparkSession
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(root)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    version = 0
-    if fs.exists(jvm_path):
-        names = [s.getPath().getName() for s in fs.listStatus(jvm_path)]
-        done = [int(n.split("=")[1]) for n in names if n.startswith("version=")]
-        version = max(done) + 1 if done else 0
-    path = f"{root}/version={version}"
-    df.write.mode("errorifexists").parquet(path)
+    path = f"{root}/version={max(_versions(df.sparkSession, root), default=-1) + 1}"
+    df.write.mode("errorifexists").parquet(path, partitionBy=list(partition_by) or None)
     return path
 
 
@@ -177,14 +201,23 @@ FROZEN_TABLES = ("bank_deposits", "remittances", "payments", "invoices", "claims
 
 
 def run_table_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprint the reconciliation inputs, and store it with its run time when it differs from the last one."""
+    """Fingerprint the reconciliation inputs; when it differs from the last one, store it and signal a rebuild."""
     from meridian.session import job_dir
     from meridian.sources.tables import load
     fp = table_fingerprint({n: (load(spark, folder, n), c) for n, c in FINGERPRINT_TABLES.items()})
-    store_fingerprint(fp, f"{job_dir(spark, 'table_fingerprint', folder)}/fingerprints")
+    kept = job_dir(spark, "table_fingerprint", folder)
+    changed = store_fingerprint(fp, f"{kept}/fingerprints")
+    write_version(spark.createDataFrame([(changed,)], "rebuild boolean"), f"{kept}/signals")
     return fp
 
 
+def rebuild_needed(spark: SparkSession, folder: str) -> bool:
+    """Whether the last ``table_fingerprint`` run over ``folder`` found that stored results must be rebuilt."""
+    from meridian.session import job_dir
+    signal = newest_version(spark, f"{job_dir(spark, 'table_fingerprint', folder)}/signals")
+    return signal is None or spark.read.parquet(signal[1]).first()["rebuild"]
+
+
 def run_freeze_period_snapshot(spark: SparkSession, folder: str, label: str = "2024-12-31") -> DataFrame:
     """Freeze the finance tables of a folder; all labels of one input folder lie side by side."""
     from meridian.session import job_dir
