@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.dates import as_date
 from meridian.functions.money import MONEY, zsum
+from meridian.operators.relational import split_to_the_cent
 from meridian.session import run_dir
 from meridian.sources.tables import load
 
@@ -59,6 +60,37 @@ def payout_settlements(transactions: DataFrame) -> DataFrame:
             .agg(zsum(F.col("net")).alias("net"), zsum(F.col("fee")).alias("fee")))
 
 
+def gateway_settlements(transfers: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Net, fee and refund per card charge inside each gateway payout that has reached the bank."""
+    arrived = transfers.filter(F.col("deposited_on").isNotNull()).select(F.col("id").alias("transfer_id"), "deposited_on")
+    return payout_settlements(transactions).join(arrived, "transfer_id").select("transfer_id", "deposited_on", "flow", "reference", "net", "fee")
+
+
+def charge_root(charge_id):
+    """Charge id with a fragment suffix ('_r2', '-1', ...) removed."""
+    return F.regexp_replace(charge_id, r"([_-][a-z]?[0-9]+)$", "")
+
+
+def match_card_payments(settlements: DataFrame, payments: DataFrame) -> DataFrame:
+    """Gateway settlements matched to posted card payments by charge id and direction, with the fee as the adjustment.
+
+    A refund is posted without a charge id, so it is found on the invoice that
+    the charge had paid.  Where several payments share a charge, its amount and
+    fee are split over them to the cent.  ``settled`` is the amount before the fee.
+    """
+    live = payments.filter(F.col("voided_by").isNull())
+    cards = live.filter((F.col("method") == "cc") & F.col("reference").isNotNull()).withColumn("charge", charge_root(F.col("reference")))
+    paid = cards.select("charge", F.lit("payment").alias("flow"), F.col("id").alias("payment_id"), "invoice_id", F.col("amount").alias("payment_amount"))
+    back = (live.filter(F.col("method") == "ref").select(F.col("id").alias("payment_id"), "invoice_id", F.col("amount").alias("payment_amount"))
+            .join(cards.select("charge", "invoice_id").distinct(), "invoice_id").withColumn("flow", F.lit("refund")))
+    found = (settlements.filter(F.col("reference").isNotNull()).withColumn("charge", charge_root(F.col("reference")))
+             .groupBy("transfer_id", "deposited_on", "flow", "charge").agg(zsum(F.col("net") + F.col("fee")).alias("gross"), zsum(F.col("fee")).alias("fees"))
+             .join(paid.unionByName(back), ["charge", "flow"]).withColumn("_weight", F.abs("payment_amount")))
+    whole = ["transfer_id", "flow", "charge"]
+    split = split_to_the_cent(split_to_the_cent(found, whole, "gross", "_weight", "payment_id", "settled"), whole, "fees", "_weight", "payment_id", "adjustment")
+    return split.select("transfer_id", "deposited_on", "flow", "charge", "payment_id", "invoice_id", "payment_amount", "settled", "adjustment")
+
+
 def posted_card_payments(payments: DataFrame) -> DataFrame:
     return payments.filter((F.col("method") == "cc") & F.col("voided_by").isNull())
 
@@ -148,3 +180,11 @@ def run_card_payout_reconciliation(spark: SparkSession, folder: str) -> DataFram
 
 def run_patient_price_estimates(spark: SparkSession, folder: str) -> DataFrame:
     return patient_price_estimates(load(spark, folder, "test_orders"), load(spark, folder, "claims"), load(spark, folder, "invoices"))
+
+
+def run_gateway_settlements(spark: SparkSession, folder: str) -> DataFrame:
+    return gateway_settlements(load(spark, folder, "gateway_transfers"), load(spark, folder, "gateway_transactions"))
+
+
+def run_match_card_payments(spark: SparkSession, folder: str) -> DataFrame:
+    return match_card_payments(run_gateway_settlements(spark, folder), load(spark, folder, "payments"))

@@ -478,60 +478,6 @@ def run_order_level_payments(spark: SparkSession, folder: str) -> DataFrame:
                                 load(spark, folder, "payments"))
 
 
-# ---------------------------------------------------------------- card gateway
-
-
-def gateway_settlements(transfers: DataFrame, charges: DataFrame) -> DataFrame:
-    """Net, fee and refund per card charge inside each deposited card-gateway transfer.
-
-    ``transfers``: (key, deposit_date, amount) - one bank line per gateway
-    transfer; ``charges``: (charge_id, transfer_key, amount) with refunds
-    negative.  Refund fragments of one charge id are summed and keyed by
-    the lowest fragment id.  The transfer's fee (gross charges less the
-    deposited amount) is spread over its charges in proportion to their
-    gross amount (over its refunds when it holds no payments).  A charge
-    without a transfer yet (null ``transfer_key``) stays, with no fee.
-    """
-    frag = (charges.groupBy("transfer_key", "charge_id", (F.col("amount") < 0).alias("is_refund"))
-            .agg(F.sum("amount").alias("amount"), F.min("fragment_id").alias("fragment_id")))
-    gross = frag.groupBy("transfer_key").agg(F.sum(F.when(~F.col("is_refund"), F.col("amount"))).alias("gross"),
-                                              F.sum(F.when(F.col("is_refund"), F.col("amount"))).alias("refunds"))
-    t = transfers.select(F.col("key").alias("transfer_key"), "deposit_date", F.col("amount").alias("deposited"))
-    per = gross.join(t, "transfer_key", "left").withColumn(
-        "fee", F.coalesce(F.coalesce(F.col("gross"), F.lit(0)) + F.coalesce(F.col("refunds"), F.lit(0)) - F.col("deposited"), F.lit(0)))
-    j = frag.join(per.withColumnRenamed("transfer_key", "_transfer"), F.col("transfer_key").eqNullSafe(F.col("_transfer"))).drop("_transfer")
-    gross = F.coalesce(F.col("gross"), F.lit(0))
-    refunds = F.coalesce(F.col("refunds"), F.lit(0))
-    # The fee is spread over the payments; a transfer of refunds only spreads it over the refunds.
-    share = (F.when(~F.col("is_refund") & (gross != 0), F.col("amount") / gross)
-             .when(F.col("is_refund") & (gross == 0) & (refunds != 0), F.col("amount") / refunds)
-             .otherwise(F.lit(0)))
-    fee = F.round(F.col("fee") * share, 2).cast(MONEY)
-    return j.select("transfer_key", "deposit_date", "charge_id", "fragment_id",
-                    F.when(F.col("is_refund"), "refund").otherwise("payment").alias("direction"),
-                    F.col("amount").cast(MONEY).alias("amount"), fee.alias("fee"),
-                    (F.col("amount") - fee).cast(MONEY).alias("net"))
-
-
-def charge_root(charge_id):
-    """Charge id with a fragment suffix ('_r2', '-1', ...) removed."""
-    return F.regexp_replace(charge_id, r"([_-][a-z]?[0-9]+)$", "")
-
-
-def match_card_payments(settlements: DataFrame, payments: DataFrame) -> DataFrame:
-    """Gateway charges matched to posted card payments by suffix-stripped id and direction.
-
-    The charge's fee is the match's adjustment.
-    """
-    s = settlements.withColumn("charge_ref", charge_root(F.col("charge_id")))
-    p = (payments.filter((F.col("method").isin("cc", "ref")) & F.col("voided_by").isNull() & F.col("reference").isNotNull())
-         .select(F.col("id").alias("payment_id"), charge_root(F.col("reference")).alias("charge_ref"),
-                 F.when(F.col("amount") < 0, "refund").otherwise("payment").alias("direction"),
-                 F.col("amount").alias("payment_amount")))
-    return s.join(p, ["charge_ref", "direction"]).select(
-        "transfer_key", "charge_id", "payment_id", "direction", "amount", "payment_amount", F.col("fee").alias("adjustment"))
-
-
 # ---------------------------------------------------------------- manual matches and expansion
 
 
@@ -554,23 +500,31 @@ def apply_manual_matches(unified: DataFrame, matched_keys: DataFrame, overrides:
 
 
 def matched_transactions(eob: DataFrame, patient: DataFrame, wires: DataFrame, remittances: DataFrame,
-                         claims: DataFrame, payments: DataFrame, invoices: DataFrame) -> DataFrame:
+                         claims: DataFrame, payments: DataFrame, invoices: DataFrame, crosswalk: DataFrame | None = None,
+                         manual: DataFrame | None = None, cards: DataFrame | None = None) -> DataFrame:
     """All match sources expanded to order and invoice lines with payer, patient and clinic amounts.
 
-    Remittance matches expand to the batch's claim lines (insurer cash per
-    order); payment and wire matches expand to the posted payments and their
-    invoices (patient or clinic cash by invoice type).  Card payments
-    covering several orders of one invoice are split evenly over them.
+    Remittance, crosswalk and manual matches name a batch and expand to its
+    claim lines (insurer cash per order).  Payment, wire and card matches
+    expand to the posted payments and their invoices, by whose type the cash is
+    the patient's, the clinic's or the payer's; without an invoice it counts as
+    the patient's.  A card charge brings what the
+    gateway settled, already split over its payments to the cent; its key names
+    the payout.  Comps were never deposited and have no key.
     """
     lines = (remittances.filter((F.col("line_type") == "claim") & F.col("claim_id").isNotNull()
                                 & F.col("duplicate_of").isNull())
-             .join(claims.select(F.col("id").alias("claim_id"), "order_id"), "claim_id"))
-    remit = (eob.select("key", "batch_id").join(lines, "batch_id")
-             .groupBy("key", "order_id").agg(F.sum("paid").alias("payer_amount"))
-             .select("key", F.lit("remittance").alias("source"), "order_id", F.lit(None).cast("long").alias("invoice_id"),
+             .join(claims.select(F.col("id").alias("claim_id"), "order_id"), "claim_id")
+             .groupBy("batch_id", "order_id").agg(F.sum("paid").alias("payer_amount")))
+    batches = eob.select("key", "batch_id", F.lit("remittance").alias("source"))
+    for matches, source in ((crosswalk, "crosswalk"), (manual, "manual")):
+        if matches is not None:
+            batches = batches.unionByName(matches.select("key", "batch_id", F.lit(source).alias("source")))
+    remit = (batches.join(lines, "batch_id").groupBy("key", "source", "order_id").agg(F.sum("payer_amount").alias("payer_amount"))
+             .select("key", "source", "order_id", F.lit(None).cast("long").alias("invoice_id"),
                      "payer_amount", zero().alias("patient_amount"), zero().alias("clinic_amount")))
     inv = invoices.select(F.col("id").alias("invoice_id"), "order_id", F.col("type").alias("invoice_type"))
-    posted = payments.filter(F.col("voided_by").isNull()).join(inv, "invoice_id")
+    posted = payments.filter(F.col("voided_by").isNull()).join(inv, "invoice_id", "left")
     by_ref = patient.select("key", "reference").join(posted.filter(F.col("method").isin("chck", "et")), "reference")
     by_id = wires.select("key", F.col("payment_id").alias("id")).join(posted, "id")
 
@@ -578,10 +532,14 @@ def matched_transactions(eob: DataFrame, patient: DataFrame, wires: DataFrame, r
         amt = F.col("amount")
         return df.select("key", F.lit(source).alias("source"), "order_id", "invoice_id",
                          F.when(F.col("invoice_type") == "Insurer", amt).otherwise(zero()).alias("payer_amount"),
-                         F.when(F.col("invoice_type") == "Customer", amt).otherwise(zero()).alias("patient_amount"),
+                         F.when(F.coalesce("invoice_type", F.lit("Customer")) == "Customer", amt).otherwise(zero()).alias("patient_amount"),
                          F.when(F.col("invoice_type") == "Physician", amt).otherwise(zero()).alias("clinic_amount"))
 
-    out = remit.unionByName(expand(by_ref, "payment")).unionByName(expand(by_id, "wire"))
+    out = (remit.unionByName(expand(by_ref, "payment")).unionByName(expand(by_id, "wire"))
+           .unionByName(expand(posted.filter(F.col("method") == "comp").withColumn("key", F.lit(None).cast("string")), "comp")))
+    if cards is not None:
+        settled = cards.select(F.concat(F.lit("payout-"), F.col("transfer_id").cast("string")).alias("key"), "invoice_id", F.col("settled").alias("amount"))
+        out = out.unionByName(expand(settled.join(inv, "invoice_id", "left"), "card"))
     return out.select("key", "source", "order_id", "invoice_id", *[F.col(c).cast(MONEY).alias(c) for c in
                                                                    ("payer_amount", "patient_amount", "clinic_amount")])
 
@@ -619,14 +577,6 @@ def unified_payment_file(remittances: DataFrame, payments: DataFrame, invoices:
             .withColumn("amount", F.col("amount").cast(MONEY)))
 
 
-def run_matched_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    r = ReconInputs(spark, folder)
-    eob = r.eob()
-    patient = r.patient(eob)
-    return matched_transactions(eob, patient, r.wires(eob, patient), r.remittances, load(spark, folder, "claims"),
-                                r.payments, load(spark, folder, "invoices"))
-
-
 def run_unified_payment_file(spark: SparkSession, folder: str) -> DataFrame:
     return unified_payment_file(load(spark, folder, "remittances"), load(spark, folder, "payments"),
                                 load(spark, folder, "invoices"), load(spark, folder, "claims"))

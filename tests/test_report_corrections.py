@@ -5,7 +5,8 @@ from decimal import Decimal
 
 from meridian.operators.relational import null_aware_anti_join
 from meridian.plans.activity import free_bet_flow, product_preferences
-from meridian.plans.reconciliation import eob_waterfall_match, gateway_settlements
+from meridian.plans.receivables import gateway_settlements, match_card_payments
+from meridian.plans.reconciliation import eob_waterfall_match
 from meridian.plans.subscriptions import allocate_to_end_customers, partner_attribution
 
 
@@ -32,11 +33,26 @@ def test_removed_partner_keeps_the_dates_of_one_link(spark):
     assert (row["linked_at"], row["removed_at"]) == (date(2024, 6, 1), day(20))
 
 
-def test_a_charge_without_a_transfer_stays(spark):
-    transfers = spark.createDataFrame([("t1", date(2024, 1, 5), Decimal(97))], "key string, deposit_date date, amount decimal(18,2)")
-    charges = spark.createDataFrame([("ch_1", 1, "t1", Decimal(100)), ("ch_2", 2, None, Decimal(40))], "charge_id string, fragment_id long, transfer_key string, amount decimal(18,2)")
-    found = {r["charge_id"]: (r["fee"], r["net"]) for r in gateway_settlements(transfers, charges).collect()}
-    assert found == {"ch_1": (Decimal(3), Decimal(97)), "ch_2": (Decimal(0), Decimal(40))}
+def test_card_settlements_and_their_payments(spark):
+    """Two payments share a charge, one charge was never posted, one line is a replayed copy, and one payout has not arrived."""
+    money = lambda x: Decimal(x).quantize(Decimal("0.01"))
+    transfers = spark.createDataFrame([(1, date(2024, 1, 5)), (2, None)], "id long, deposited_on date")
+    rows = [(10, 1, "charge", "ch_a", "97.00", "3.01", None), (10, 1, "charge", "ch_a", "97.00", "3.01", None),
+            (11, 1, "charge", "ch_x", "9.70", "0.30", "sale (Portal Transaction ch_b)"), (12, 1, "charge", "ch_lost", "5.00", "0.10", None),
+            (13, 1, "refund", "ch_b", "-4.00", "0.00", None), (14, 1, "refund", "ch_b", "-1.00", "-0.10", None),
+            (15, 1, "transfer", None, "-103.70", "0.00", None), (16, 2, "charge", "ch_c", "7.00", "0.10", None)]
+    lines = spark.createDataFrame([(*r[:4], money(r[4]), money(r[5]), r[6]) for r in rows],
+                                  "id long, transfer_id long, type string, charge_id string, net decimal(18,2), fee decimal(18,2), description string")
+    paid = [(1, 5, "ch_a", "cc", "50.00", None), (2, 6, "ch_a", "cc", "50.01", None), (3, 7, "ch_b", "cc", "10.00", None),
+            (4, 7, None, "ref", "-5.10", None), (5, 8, "ch_c", "cc", "7.10", None), (6, 7, "ch_b", "cc", "10.00", 3)]
+    payments = spark.createDataFrame([(*p[:4], money(p[4]), p[5]) for p in paid],
+                                     "id long, invoice_id long, reference string, method string, amount decimal(18,2), voided_by long")
+    settlements = gateway_settlements(transfers, lines)
+    assert {(r["flow"], r["reference"]): (r["net"], r["fee"]) for r in settlements.collect()} == {
+        ("payment", "ch_a"): (money(97), money("3.01")), ("payment", "ch_b"): (money("9.70"), money("0.30")),
+        ("payment", "ch_lost"): (money(5), money("0.10")), ("refund", "ch_b"): (money(-5), money("-0.10"))}
+    found = {r["payment_id"]: (r["settled"], r["adjustment"]) for r in match_card_payments(settlements, payments).collect()}
+    assert found == {1: (money(50), money("1.50")), 2: (money("50.01"), money("1.51")), 3: (money(10), money("0.30")), 4: (money("-5.10"), money("-0.10"))}
 
 
 def test_install_base_without_unit_takes_no_share(spark):

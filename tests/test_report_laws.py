@@ -50,8 +50,9 @@ def test_unified_payment_file_accounts_for_every_row(spark, data_dir):
     lines = rem.filter((F.col("line_type") == "claim") & F.col("duplicate_of").isNull()).count()
     assert out.filter(F.col("source") == "remittance").count() == lines
     posted = pay.filter(F.col("voided_by").isNull()).join(inv.select(F.col("id").alias("invoice_id"), "type"), "invoice_id")
-    non_insurer = posted.filter(F.col("type") != "Insurer").count()
-    assert out.filter(F.col("source").isin("patient", "clinic", "comp")).count() == non_insurer
+    live = pay.filter(F.col("voided_by").isNull()).count()
+    insurer = posted.filter(F.col("type") == "Insurer").count()
+    assert out.filter(F.col("source").isin("patient", "clinic", "comp", "unposted")).count() == live - insurer
     assert out.filter(F.col("source") == "insurer_payment").count() <= posted.filter(F.col("type") == "Insurer").count()
 
 
