@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meridian.llm.text_arrays import Texts, slices
@@ -34,6 +35,19 @@ def add_columns(docs: DataFrame, columns: str, function: Callable[[Texts], dict[
     return docs.select(*read).mapInArrow(work, StructType([*carried, *new.fields]))
 
 
+def rewrite_texts(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame], new_text: str) -> DataFrame:
+    """Put the column ``new_text`` of ``rewrite(docs)`` in the place of ``text``, and its length in that of ``n_chars``.
+
+    All other columns come back as they were, whatever columns ``rewrite``
+    adds: they bear numbered names while it runs.
+    """
+    names = [c if c == "text" else f"given_{k}" for k, c in enumerate(docs.columns)]
+    done = rewrite(docs.toDF(*names)).withColumn("text", F.col(new_text)).select(*names).toDF(*docs.columns)
+    if "n_chars" in docs.columns:
+        done = done.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return done
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate result to the shared folder and read it back.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.llm import text_arrays as ta
-from meridian.llm.frames import add_columns
+from meridian.llm.frames import add_columns, rewrite_texts
 from meridian.sources.tables import load
 
 #: Phrases of legal notices and page furniture, in lower case.
@@ -153,10 +153,7 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules(), keep: list[str]
 
 def keep_clean(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """Only the documents that pass, with their failing lines removed; the columns stay the same."""
-    passed = clean_lines(docs, rules).filter("kept").withColumn("text", F.col("clean_text"))
-    if "n_chars" in docs.columns:
-        passed = passed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return passed.select(*docs.columns)
+    return rewrite_texts(docs, lambda given: clean_lines(given, rules).filter("kept"), "clean_text")
 
 
 def run_line_cleaning(spark: SparkSession, folder: str) -> DataFrame:

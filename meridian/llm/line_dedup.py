@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.llm import text_arrays as ta
-from meridian.llm.frames import add_columns, written
+from meridian.llm.frames import add_columns, rewrite_texts, written
 from meridian.llm.line_index import CountIndex
 from meridian.sources.tables import load
 
@@ -124,10 +124,7 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
 
 def without_shared_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     """The documents without shared lines, in the columns they came with."""
-    cleaned = drop_shared_lines(docs, min_docs).withColumn("text", F.col("kept_text"))
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(*docs.columns)
+    return rewrite_texts(docs, lambda given: drop_shared_lines(given, min_docs), "kept_text")
 
 
 def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,7 +39,7 @@ TREE = "n_tokens long, tree_chars array<int>, tree_tokens array<int>"
 
 #: Personal data and secrets, with what replaces them.
 PERSONAL = {
-    "<email>": r"[\w.+-]+@[\w-]+\.[\w.-]*\w",
+    "<email>": r"(?<![\w.+-])(?:[\w.+-]++@[\w-]+\.[\w.-]*\w)+",  # begins with a word only, so that long ones are read once
     "<key>": r"\b(?:AKIA[0-9A-Z]{16}|(?:sk|ghp|xox[bp])[-_][0-9A-Za-z_-]{16,})\b",
     "<address>": r"\b(?:\d{1,3}\.){3}\d{1,3}\b",
     "<phone>": r"\+\d{1,3} ?\(?\d{2,4}\)? ?\d{3}[- ]?\d{4}\b",
