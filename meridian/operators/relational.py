@@ -39,16 +39,6 @@ def eq_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Colu
     return cond
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast ``df`` only after checking that it is small.
-
-    Used for hand-kept lookups (contracts, rates).  A lookup that has grown
-    beyond ``max_rows`` is joined by shuffle instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def windows_by_key(windows: DataFrame, keys: Sequence[str], start: str = "start_date",
                    end: str = "end_date") -> DataFrame:
     """Collapse validity windows into one array of (start, end) per key."""

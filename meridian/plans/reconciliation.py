@@ -486,12 +486,10 @@ def apply_manual_matches(unified: DataFrame, matched_keys: DataFrame, overrides:
     """Hand-supplied (deposit key, batch id, adjustment) pairs for deposits still unmatched.
 
     Pairs naming a deposit that an automatic matcher already holds are
-    ignored; each applied pair carries the batch's paid total.  The override
-    list is hand-kept and broadcast after a size check.
+    ignored; each applied pair carries the batch's paid total.
     """
-    from meridian.operators.relational import sized_broadcast
     open_deps = match_candidates(unified).join(matched_keys.select("key").distinct(), "key", "left_anti")
-    o = sized_broadcast(overrides.select("key", "batch_id", F.coalesce(F.col("adjustment"), zero()).alias("adjustment")))
+    o = overrides.select("key", "batch_id", F.coalesce(F.col("adjustment"), zero()).alias("adjustment"))
     j = o.join(open_deps.select("key", "deposit_date", F.col("amount").alias("deposit_amount")), "key").join(
         batches.select("batch_id", "paid_total"), "batch_id", "left")
     return j.select("key", "batch_id", "deposit_date", "deposit_amount", "paid_total", "adjustment",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.dates import as_date, month_index
 from meridian.functions.money import MONEY, dec, ratio, z, zsum
-from meridian.operators.relational import (in_any_window, latest_per_key, sized_broadcast,
+from meridian.operators.relational import (in_any_window, latest_per_key,
                                            windows_by_key)
 from meridian.plans.collections import customer_invoices, order_cash_events, posted_payments
 from meridian.sources.tables import load
@@ -60,7 +60,7 @@ def network_status(claims: DataFrame, orders: DataFrame, contracts: DataFrame) -
     broadcast after a size check, so each claim is tested without a shuffle
     and without fanning out over overlapping windows.
     """
-    windows = sized_broadcast(windows_by_key(contracts, ["payer_id", "product"]))
+    windows = windows_by_key(contracts, ["payer_id", "product"])
     c = claims.select(F.col("id").alias("claim_id"), "order_id", "payer_id", "service_date")
     c = c.join(orders.select(F.col("id").alias("order_id"), "product"), "order_id", "left")
     c = c.join(windows, ["payer_id", "product"], "left")
@@ -406,15 +406,17 @@ def revenue_sanity_checks(flux_applied: DataFrame, recognition: DataFrame,
             .filter(F.col("check").isNotNull()))
 
 
-REVENUE_TYPES = ("payer_accrual", "patient_accrual", "patient_flux", "self_pay", "charge_cap")
+REVENUE_TYPES = ("payer_accrual", "patient_accrual", "patient_flux", "self_pay", "charge_cap", "consignment")
 INSURER_TYPES = ("payer_accrual", "charge_cap")
 CUSTOMER_TYPES = ("patient_accrual", "patient_flux", "self_pay")
+CLINIC_TYPES = ("consignment",)
 
 
 def revenue_ledger(flux_applied: DataFrame, self_pay: DataFrame, caps: DataFrame,
-                   orders: DataFrame, start="2023-01-01") -> DataFrame:
+                   orders: DataFrame, start="2023-01-01", consignment: DataFrame | None = None) -> DataFrame:
     """Every revenue component as one long table of order, type, class, month and amount.
 
+    ``consignment`` has the clinic-billed items that ``consignment_revenue`` recognizes.
     Canceled orders and months before ``start`` are dropped; zero and null
     amounts are not posted.
     """
@@ -431,6 +433,9 @@ def revenue_ledger(flux_applied: DataFrame, self_pay: DataFrame, caps: DataFrame
         caps.select("order_id", F.lit("charge_cap").alias("revenue_type"), F.col("type").alias("revenue_class"),
                     "month", F.col("adjustment").alias("amount")),
     ]
+    if consignment is not None:
+        parts.append(consignment.groupBy("order_id", "month").agg(F.sum("revenue").alias("amount"))
+                     .select("order_id", F.lit("consignment").alias("revenue_type"), F.lit("Clinic").alias("revenue_class"), "month", "amount"))
     led = parts[0]
     for p in parts[1:]:
         led = led.unionByName(p)
@@ -442,17 +447,28 @@ def revenue_ledger(flux_applied: DataFrame, self_pay: DataFrame, caps: DataFrame
 
 
 def revenue_per_order(ledger: DataFrame) -> DataFrame:
-    """One column per revenue type per order, insurer / customer subtotals and the total.
+    """One column per revenue type per order, insurer, customer and clinic subtotals, and the total.
 
-    One conditional aggregate over the ledger replaces a join per type.
+    ``mean_revenue`` is the mean total of the orders of the same product and
+    first month, and ``cumulative_revenue`` the revenue of all the product's
+    orders up to that month.  One conditional aggregate over the ledger
+    replaces a join per type; means and running totals are taken from one row
+    per product and month.
     """
     cols = [zsum(F.when(F.col("revenue_type") == t, F.col("amount"))).alias(t) for t in REVENUE_TYPES]
     per = ledger.groupBy("order_id", "product").agg(*cols, F.min("month").alias("first_month"))
     insurer = sum((F.col(t) for t in INSURER_TYPES), F.lit(0))
     customer = sum((F.col(t) for t in CUSTOMER_TYPES), F.lit(0))
-    return per.select("order_id", "product", "first_month", *REVENUE_TYPES,
-                      insurer.cast(MONEY).alias("insurer_revenue"), customer.cast(MONEY).alias("customer_revenue"),
-                      (insurer + customer).cast(MONEY).alias("total_revenue"))
+    clinic = sum((F.col(t) for t in CLINIC_TYPES), F.lit(0))
+    out = per.select("order_id", "product", "first_month", *REVENUE_TYPES,
+                     insurer.cast(MONEY).alias("insurer_revenue"), customer.cast(MONEY).alias("customer_revenue"),
+                     clinic.cast(MONEY).alias("clinic_revenue"), (insurer + customer + clinic).cast(MONEY).alias("total_revenue"))
+    monthly = out.groupBy("product", "first_month").agg(F.sum("total_revenue").alias("_total"), F.count("*").alias("_orders"))
+    so_far = Window.partitionBy("product").orderBy("first_month").rowsBetween(Window.unboundedPreceding, 0)
+    monthly = monthly.select(F.col("product").alias("_product"), F.col("first_month").alias("_month"), ratio(F.col("_total"), F.col("_orders")).alias("mean_revenue"),
+                             F.sum("_total").over(so_far).cast(MONEY).alias("cumulative_revenue"))
+    return (out.join(monthly, F.col("product").eqNullSafe(F.col("_product")) & (F.col("first_month") == F.col("_month")))
+            .drop("_product", "_month"))
 
 
 def revenue_accrual_close(ledger: DataFrame) -> DataFrame:
@@ -514,9 +530,12 @@ class RevenueInputs:
     def self_pay(self) -> DataFrame:
         return self_pay_accrual(self.orders, self.invoices)
 
+    def consignment(self) -> DataFrame:
+        return consignment_revenue(self.orders, self.invoices, clinic_accrual_windows(self.invoices))
+
     def ledger(self) -> DataFrame:
         fa = self.flux_applied()
-        return revenue_ledger(fa, self.self_pay(), charge_cap_adjustment(fa, self.claims), self.orders)
+        return revenue_ledger(fa, self.self_pay(), charge_cap_adjustment(fa, self.claims), self.orders, consignment=self.consignment())
 
 
 def run_network_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -663,8 +682,14 @@ def cash_price_accrual(claims: DataFrame, invoices: DataFrame, payments: DataFra
                       F.round(F.least(mean, F.lit(cap)), 2).cast(MONEY).alias("accrual"))
 
 
+def clinic_accrual_windows(invoices: DataFrame) -> DataFrame:
+    """Where no agreed windows are kept, a clinic accrues from the month of its first clinic invoice on."""
+    return (invoices.filter(F.col("type") == "Physician").groupBy("clinic_id")
+            .agg(F.trunc(F.to_date(F.min("issued_at")), "month").alias("start_date")).withColumn("end_date", F.lit(None).cast("date")))
+
+
 def consignment_revenue(orders: DataFrame, invoices: DataFrame, accrual_windows: DataFrame,
-                        delinquent_windows: DataFrame) -> DataFrame:
+                        delinquent_windows: DataFrame | None = None) -> DataFrame:
     """Clinic-billed invoice items completed inside the clinic's accrual window and outside delinquency.
 
     Windows are (clinic_id, start_date, end_date) half-open, null end open;
@@ -677,10 +702,11 @@ def consignment_revenue(orders: DataFrame, invoices: DataFrame, accrual_windows:
                    "order_id")
              .select(F.col("id").alias("invoice_id"), "order_id", "clinic_id", "product", "completed_date", "amount"))
     acc = windows_by_key(accrual_windows, ["clinic_id"]).withColumnRenamed("_windows", "_acc")
-    bad = windows_by_key(delinquent_windows, ["clinic_id"]).withColumnRenamed("_windows", "_bad")
-    j = items.join(sized_broadcast(acc), "clinic_id", "left").join(sized_broadcast(bad), "clinic_id", "left")
-    d = F.col("completed_date")
-    ok = in_any_window("_acc", d) & ~in_any_window("_bad", d)
+    j, d = items.join(acc, "clinic_id", "left"), F.col("completed_date")
+    ok = in_any_window("_acc", d)
+    if delinquent_windows is not None:
+        j = j.join(windows_by_key(delinquent_windows, ["clinic_id"]).withColumnRenamed("_windows", "_bad"), "clinic_id", "left")
+        ok = ok & ~in_any_window("_bad", d)
     return j.filter(ok).select("invoice_id", "order_id", "clinic_id", "product", "completed_date",
                                F.trunc("completed_date", "month").alias("month"), F.col("amount").alias("revenue"))
 
@@ -689,6 +715,7 @@ def consignment_revenue(orders: DataFrame, invoices: DataFrame, accrual_windows:
 BOOKED_GROUPS: dict[str, tuple[tuple[str, ...], str | None]] = {
     "payer": (("payer_accrual", "charge_cap"), "insurance"),
     "customer": (("patient_accrual", "patient_flux", "self_pay"), None),
+    "clinic": (("consignment",), "clinic"),
     "true_up": (("patient_flux", "charge_cap"), None),
     "recurring": (("payer_accrual", "patient_accrual"), "insurance"),
     "adjustment": (("charge_cap",), "insurance"),

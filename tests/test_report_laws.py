@@ -21,6 +21,12 @@ def test_revenue_ledger_pivot_and_rollup_agree(spark, data_dir):
     per_order = revenue.revenue_per_order(ledger)
     total_ledger = ledger.agg(F.sum("amount")).first()[0]
     assert per_order.agg(F.sum("total_revenue")).first()[0] == total_ledger
+    parts = F.col("insurer_revenue") + F.col("customer_revenue") + F.col("clinic_revenue")
+    assert per_order.filter(parts != F.col("total_revenue")).count() == 0
+    clinic = ledger.filter(F.col("revenue_type") == "consignment").agg(F.sum("amount")).first()[0]
+    assert clinic > 0 and clinic == per_order.agg(F.sum("clinic_revenue")).first()[0]
+    last = per_order.groupBy("product").agg(F.max_by("cumulative_revenue", "first_month").alias("total"))
+    assert last.agg(F.sum("total")).first()[0] == total_ledger
     rollup = revenue.booked_revenue_rollup(ledger, r.orders)
     payer = ledger.filter(F.col("revenue_type").isin("payer_accrual", "charge_cap")).agg(F.sum("amount")).first()[0]
     assert rollup.agg(F.sum("payer")).first()[0] == payer
