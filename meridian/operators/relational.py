@@ -251,3 +251,60 @@ def split_to_the_cent(df: DataFrame, keys: Sequence[str], total: str, weight: st
     shares = shares.withColumn("_missing", missing).withColumn("_rank", rank)
     part = (F.col("_part") + (F.col("_rank") <= F.col("_missing")).cast("int")) * F.signum(F.col(total)).cast("int")
     return shares.withColumn(alias, (part.cast("decimal(20,0)") / 100).cast("decimal(18,2)")).drop("_used", "_all", "_product", "_lost", "_part", "_missing", "_rank")
+
+
+#: Pieces of time are 1, 16, 256, 4,096 and 65,536 days long.
+PIECE_BITS = (0, 4, 8, 12, 16)
+
+
+def _day_number(day: Column) -> Column:
+    return F.unix_date(day)
+
+
+def _pieces_of(start: Column, end: Column) -> Column:
+    """The fewest aligned pieces that make up the days ``start`` to ``end`` - 1, as (bits, number) structs."""
+    up = lambda day, bits: F.shiftright(day + ((1 << bits) - 1), bits)
+    down = lambda day, bits: F.shiftright(day, bits)
+    run = lambda a, b: F.when(a < b, F.sequence(a, b - 1)).otherwise(F.array().cast("array<int>"))
+    parts = []
+    for bits, longer in zip(PIECE_BITS, [*PIECE_BITS[1:], None]):
+        first, last = up(start, bits), down(end, bits)
+        if longer is None:
+            numbers = run(first, last)
+        else:
+            a, b = F.shiftleft(up(start, longer), longer - bits), F.shiftleft(down(end, longer), longer - bits)
+            numbers = F.when(a < b, F.concat(run(first, a), run(b, last))).otherwise(run(first, last))
+        parts.append(F.struct(F.lit(bits).alias("bits"), numbers.alias("numbers")))
+    pieces = lambda part: F.transform(part["numbers"], lambda n: F.struct(part["bits"].alias("bits"), n.alias("number")))
+    return F.flatten(F.transform(F.array(*parts), pieces))
+
+
+def interval_join(df: DataFrame, ranges: DataFrame, keys: Sequence[str], at: str, start: str = "start_date",
+                  end: str = "end_date") -> DataFrame:
+    """Join each row to all ranges of its key that contain its date ``at``; a range ends before ``end``, or never if null.
+
+    Every range is cut into pieces whose lengths are powers of two, and every
+    date lies in one piece of each length, so that containment becomes equality
+    of pieces.  A key with very many ranges is spread over tasks like any other
+    join key.  Each pair comes once, repeated rows and ranges as often as they
+    are there.  Other columns must have different names on the two sides.
+    """
+    far = F.lit("9999-12-31").cast("date")
+    cut = (ranges.filter(F.col(start).isNotNull())
+           .withColumn("_piece", F.explode(_pieces_of(_day_number(F.col(start)), _day_number(F.coalesce(F.col(end), far))))))
+    number = _day_number(F.col(at))
+    own = F.array(*[F.struct(F.lit(bits).alias("bits"), F.shiftright(number, bits).alias("number")) for bits in PIECE_BITS])
+    placed = df.filter(F.col(at).isNotNull()).withColumn("_piece", F.explode(own))
+    by_piece = lambda x: x.select("*", F.col("_piece.bits").alias("_bits"), F.col("_piece.number").alias("_number")).drop("_piece")
+    return by_piece(placed).join(by_piece(cut), [*keys, "_bits", "_number"]).drop("_bits", "_number")
+
+
+def within_intervals(df: DataFrame, ranges: DataFrame, keys: Sequence[str], at: str, start: str = "start_date",
+                     end: str = "end_date", inside: bool = True) -> DataFrame:
+    """The rows whose date lies in some range of their key or, if not ``inside``, in none.
+
+    Only the distinct dates of each key meet the ranges, however many rows share them.
+    """
+    dates = df.select(*keys, at).distinct()
+    covered = interval_join(dates, ranges.select(*keys, start, end).distinct(), keys, at, start, end).select(*keys, at).distinct()
+    return df.join(covered, [*keys, at], "left_semi" if inside else "left_anti")

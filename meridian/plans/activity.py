@@ -4,9 +4,8 @@ A player is (market, player_id); days are local to the market.  The dense
 player-by-day table grows with players x days (billions of rows at full
 scale), so it is only materialized where it is the product (the calendar
 and the fact table).  It is built without shuffling calendar rows for the
-join: daily facts are aggregated, grouped to one map of day -> facts per
-player (bounded by the number of days), joined to players on the player key,
-and the calendar is exploded after the join.  KPI reports never expand the
+join: each day with facts also stands for the empty days up to the player's
+next one, and these days are filled in after the join to the players.  KPI reports never expand the
 calendar: they aggregate the sparse facts restricted to each player's
 calendar bounds, and take the set of reporting days from a per-market spine.
 """
@@ -214,20 +213,23 @@ FACT_COLUMNS = ("player_id", "market", "day", *CASH_METRICS, *GAME_METRICS, "ngr
 def player_day_fact(players: DataFrame, facts: DataFrame, zones=None, start=START, as_of=AS_OF) -> DataFrame:
     """Dense player-by-day fact table: every calendar row with its facts, zeros where none.
 
-    Facts are grouped to one day -> metrics map per player (at most one
-    entry per day), joined to the players on the player key, and the
-    calendar is exploded afterwards, so calendar rows never cross the
-    network.  Activity outside a player's calendar is dropped.
+    ``facts`` has at most one row per player and day.  Each covers the days up
+    to the player's next one, and the first also those before it; a player
+    without facts has one stretch of empty days.  The stretches are joined to
+    the players and only then spread over their days, so calendar rows never
+    cross the network.  Activity outside a player's calendar is dropped.
     """
     metrics = [*CASH_METRICS, *GAME_METRICS]
-    per_player = facts.groupBy("market", "player_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("day", F.struct(*metrics)))).alias("_facts"))
-    b = calendar_bounds(players, zones, start, as_of)
-    j = b.join(per_player, ["market", "player_id"], "left")
-    cal = j.select("player_id", "market", "ftd_day", "_facts",
-                   F.explode(date_spine(F.col("from_day"), F.col("to_day"))).alias("day"))
-    cal = cal.withColumn("_f", F.element_at(F.col("_facts"), F.col("day")))
-    return cal.select("player_id", "market", "day", *_fact_columns(lambda c: F.col(f"_f.{c}")),
+    # At most one row per player and day: a window holds no more rows than there are days.
+    by_day = Window.partitionBy("market", "player_id").orderBy("day")
+    stretches = facts.select("market", "player_id", F.col("day").alias("_day"), F.lead("day").over(by_day).alias("_next"),
+                             F.lag("day").over(by_day).isNull().alias("_first"), *metrics)
+    j = calendar_bounds(players, zones, start, as_of).join(stretches, ["market", "player_id"], "left")
+    since = F.when(F.coalesce(F.col("_first"), F.lit(True)), F.col("from_day")).otherwise(F.greatest("_day", "from_day"))
+    until = F.least(F.date_sub("_next", 1), F.col("to_day"))  # least skips a missing next day
+    cal = j.select("*", F.explode(date_spine(since, until)).alias("day"))
+    played = F.col("day") == F.col("_day")
+    return cal.select("player_id", "market", "day", *_fact_columns(lambda c: F.when(played, F.col(c))),
                       F.coalesce((F.col("ftd_day") == F.col("day")).cast("int"), F.lit(0)).alias("ftd"))
 
 
@@ -301,21 +303,42 @@ def bonus_budget(kpis: DataFrame, target: float = 0.25, low: int = 5, high: int
     return kpis.select("market", "month", "ggr", "reinvestment", budget.cast("long").alias("budget"))
 
 
-def active_users(sparse: DataFrame, games: DataFrame, players: DataFrame, spine: DataFrame,
+def active_users(cash: DataFrame, games: DataFrame, players: DataFrame, spine: DataFrame,
                  zones=None, start=START, as_of=AS_OF) -> DataFrame:
-    """Distinct depositors, withdrawers, bettors and active players per month; player-days per game type."""
-    f = sparse.withColumn("month", month_start(F.col("day")))
+    """Distinct depositors, withdrawers, bettors and active players per month; player-days per game type.
 
-    people = per_player_then_grain(f, ["market", "month"], {}, {
-        "depositors": F.col("deposits") > 0, "withdrawers": F.col("withdrawals") > 0, "bettors": F.col("bets") > 0,
-        "active": (F.col("bets") > 0) | (F.col("deposits") > 0)})
-    b = calendar_bounds(players, zones, start, as_of).select("market", "player_id", "from_day", "to_day")
-    g = (games.join(b, ["market", "player_id"]).filter(F.col("day").between(F.col("from_day"), F.col("to_day")))
-         .groupBy("market", month_start(F.col("day")).alias("month"))
-         .agg(*[F.count(F.when(F.col("game_type") == t, True)).alias(f"{t}_days") for t in GAME_TYPES]))
-    j = _spine_grain(spine, "month").join(people, ["market", "month"], "left").join(g, ["market", "month"], "left")
-    cols = ["depositors", "withdrawers", "bettors", "active", *[f"{t}_days" for t in GAME_TYPES]]
-    return j.select("market", "month", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
+    Cash and games are stacked as they are and counted together, so both are read once.
+    """
+    keys, no, none = ["market", "player_id", "day"], F.lit(False), F.lit(None).cast("string")
+    rows = (cash.select(*keys, (F.col("deposits") > 0).alias("d"), (F.col("withdrawals") > 0).alias("w"), no.alias("b"), none.alias("game_type"))
+            .unionByName(games.select(*keys, no.alias("d"), no.alias("w"), (F.col("bets") > 0).alias("b"), "game_type")))
+    bounds = calendar_bounds(players, zones, start, as_of).select("market", "player_id", "from_day", "to_day")
+    inside = (rows.join(bounds, ["market", "player_id"]).filter(F.col("day").between(F.col("from_day"), F.col("to_day")))
+              .withColumn("month", month_start(F.col("day"))))
+    days = {f"{t}_days": F.when(F.col("game_type") == t, 1).otherwise(0) for t in GAME_TYPES}
+    people = {"depositors": F.col("d"), "withdrawers": F.col("w"), "bettors": F.col("b"), "active": F.col("d") | F.col("b")}
+    counts = per_player_then_grain(inside, ["market", "month"], days, people)
+    j = _spine_grain(spine, "month").join(counts, ["market", "month"], "left")
+    return j.select("market", "month", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in (*people, *days)])
+
+
+def unplayed_deposits(cash: DataFrame, games: DataFrame, least_turnover: float = 1.0, least_returned: float = 0.5) -> DataFrame:
+    """Players who took much of their deposits out again without having staked them, a sign of money laundering.
+
+    ``turnover`` is the player's own money staked per unit deposited and
+    ``returned`` the share of deposits that was withdrawn.  Listed are players
+    with ``returned`` of at least ``least_returned`` and ``turnover`` below
+    ``least_turnover``.  Both inputs hold days of (market, player_id); stored in
+    buckets of these, they are grouped and joined without a shuffle.
+    """
+    keys = ["market", "player_id"]
+    money = cash.groupBy(*keys).agg(zsum(F.col("deposit_amount")).alias("deposited"), zsum(F.col("withdrawal_amount")).alias("withdrawn"),
+                                    F.min(F.when(F.col("deposits") > 0, F.col("day"))).alias("first_deposit"))
+    staked = games.groupBy(*keys).agg(zsum(F.col("real_handle")).alias("staked"))
+    j = money.filter(F.col("deposited") > 0).join(staked, keys, "left").withColumn("staked", z(F.col("staked")).cast(MONEY))
+    return (j.select(*keys, "first_deposit", "deposited", "withdrawn", "staked", ratio(F.col("staked"), F.col("deposited")).alias("turnover"),
+                     ratio(F.col("withdrawn"), F.col("deposited")).alias("returned"))
+            .filter((F.col("returned") >= least_returned) & (F.col("turnover") < least_turnover)))
 
 
 KPI_NAMES = ("handle", "ggr", "ngr", "deposits", "bettors", "registrations", "hold")
@@ -674,7 +697,7 @@ def run_bonus_budget(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_active_users(spark: SparkSession, folder: str) -> DataFrame:
     g = GamingInputs(spark, folder)
-    return active_users(g.sparse(), g.games(), g.players, g.spine())
+    return active_users(daily_cash_flow(g.wallet), g.games(), g.players, g.spine())
 
 
 def run_selected_kpi(spark: SparkSession, folder: str, kpi: str = "handle") -> DataFrame:
@@ -748,3 +771,14 @@ def run_player_stickiness(spark: SparkSession, folder: str) -> DataFrame:
     from meridian.sources.writers import write_and_read
     path = f"{run_dir(spark, 'player_stickiness')}/daily_players"
     return player_stickiness(write_and_read(daily_player_sketches(load(spark, folder, "game_rounds")), path, sort_by=["market", "day"]))
+
+
+def run_unplayed_deposits(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the daily cash and game tables in buckets of the player, and report from the stored ones."""
+    from meridian.session import run_dir
+    from meridian.sources.writers import store_bucketed
+    g, path = GamingInputs(spark, folder), run_dir(spark, "unplayed_deposits")
+    run = path.rsplit("-", 1)[1]
+    stored = [store_bucketed(df, f"{path}/{name}", f"{name}_{run}", ["market", "player_id"], sort_by=["day"])
+              for name, df in (("daily_cash", daily_cash_flow(g.wallet)), ("daily_games", g.games()))]
+    return unplayed_deposits(*stored)

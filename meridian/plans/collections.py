@@ -179,29 +179,6 @@ def price_strategy_impact(invoices: DataFrame, payments: DataFrame, orders: Data
                     F.coalesce(gain, F.lit(0.0)).alias("filing_gain")))
 
 
-ESTIMATE_TOLERANCE = 25
-
-
-def estimate_accuracy(invoices: DataFrame, tol: float = ESTIMATE_TOLERANCE) -> DataFrame:
-    """Label each patient invoice by how the order's first (estimate) bill compared with the final one.
-
-    The earliest patient invoice of an order is its price estimate; the
-    invoice's amount is the final bill.  Labels, first match wins: 'self pay'
-    when the estimate was zero, 'accurate' within ``tol``, 'over-estimate'
-    when the estimate exceeded the bill, else 'under-estimate'.
-    """
-    inv = customer_invoices(invoices)
-    first = (inv.groupBy("order_id")
-             .agg(F.min_by("amount", F.struct("issued_at", "invoice_id")).alias("estimate")))
-    j = inv.join(first, "order_id")
-    diff = F.col("estimate") - F.col("amount")
-    label = (F.when(F.col("estimate") == 0, "self pay")
-             .when(F.abs(diff) <= tol, "accurate")
-             .when(diff > 0, "over-estimate")
-             .otherwise("under-estimate"))
-    return j.select("invoice_id", "order_id", "amount", "estimate", label.alias("accuracy"))
-
-
 YIELD_HORIZONS = (15, 30, 45, 60, 90, 120, 180, 365)
 
 
@@ -307,10 +284,6 @@ def run_price_strategy_impact(spark: SparkSession, folder: str) -> DataFrame:
                                  load(spark, folder, "test_orders"), load(spark, folder, "claims"))
 
 
-def run_estimate_accuracy(spark: SparkSession, folder: str) -> DataFrame:
-    return estimate_accuracy(load(spark, folder, "invoices"))
-
-
 def run_cash_yield_curve(spark: SparkSession, folder: str) -> DataFrame:
     return cash_yield_curve(load(spark, folder, "test_orders"), load(spark, folder, "claims"),
                             load(spark, folder, "remittances"), load(spark, folder, "invoices"),

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.dates import as_date, month_index
 from meridian.functions.money import MONEY, dec, ratio, z, zsum
-from meridian.operators.relational import (in_any_window, latest_per_key,
-                                           windows_by_key)
+from meridian.operators.relational import in_any_window, latest_per_key, split_to_the_cent, windows_by_key, within_intervals
 from meridian.plans.collections import customer_invoices, order_cash_events, posted_payments
 from meridian.sources.tables import load
 
@@ -620,43 +619,45 @@ def run_revenue_accrual_close(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- other accrual methods
 
 
-CASH_PRICE_LEVELS: dict[int, tuple[str, ...]] = {
-    1: ("payer_id", "plan_name", "plan_type"),
-    2: ("payer_id", "plan_type"),
-    3: ("payer_id",),
-    4: (),
+# Pooling levels of each network, most specific first (level number -> keys that must match).
+CASH_PRICE_LEVELS: dict[str, dict[int, tuple[str, ...]]] = {
+    "INN": {1: ("payer_id", "product"), 2: ("product",)},
+    "OON": {1: ("payer_id", "plan_name", "plan_type"), 2: ("payer_id", "plan_type"), 3: ("payer_id",), 4: ()},
 }
 
 
-def cash_price_accrual(claims: DataFrame, invoices: DataFrame, payments: DataFrame,
+def cash_price_accrual(claims: DataFrame, networks: DataFrame, invoices: DataFrame, payments: DataFrame,
                        fallback_statuses: Sequence[str] = ZERO_REVENUE_STATUSES, back: tuple[int, int] = (1, 6),
                        min_count: int = 4, cap: float = 349.0, default: float = 0.0) -> DataFrame:
-    """Mean patient payment on claims that fell back to a capped cash price.
+    """Mean patient payment on claims that fell back to a cash price, by the network of the claim.
 
     A claim falls back when its status is in ``fallback_statuses``.  For each
-    service month M the fallback claims of months M-6..M-1 are pooled at four
-    levels (plan, plan type, payer, all); the most specific level with at
-    least ``min_count`` claims gives the mean patient cash per claim, which
-    defaults to ``default`` and is capped at ``cap``.  Levels are pooled in
-    one expanded grouping, as for the segment rates.
+    service month M the network's fallback claims of months M-6..M-1 are pooled
+    at its levels; the most specific level with at least ``min_count`` claims
+    gives the mean patient cash per claim.  Out of network the price defaults
+    to ``default`` and is capped at ``cap``; in network it is the plain mean,
+    null without enough claims.  ``networks`` is the network_status output.
+    All levels of both networks are pooled in one expanded grouping.
     """
     lo, hi = back
-    fb = claims.filter(F.col("status").isin(*fallback_statuses)).withColumn("month", F.trunc("service_date", "month"))
+    fb = (claims.filter(F.col("status").isin(*fallback_statuses)).withColumn("month", F.trunc("service_date", "month"))
+          .join(networks.select(F.col("claim_id").alias("id"), "product", "network"), "id"))
     cash = (posted_payments(payments).filter(F.col("method") != "comp")
             .join(invoices.filter(F.col("type") == "Customer").select(F.col("id").alias("invoice_id"), "order_id"),
                   "invoice_id").groupBy("order_id").agg(F.sum("paid").alias("cash")))
     per_claim = fb.join(cash, "order_id", "left").withColumn("cash", F.coalesce(F.col("cash"), F.lit(0)))
-    keys = ("payer_id", "plan_name", "plan_type")
+    keys = ("payer_id", "plan_name", "plan_type", "product")
 
     def expand(df, keep, drop_unusable):
         structs = []
-        for lvl, ks in CASH_PRICE_LEVELS.items():
-            usable = F.lit(True)
-            for k in ks:
-                usable = usable & F.col(k).isNotNull()
-            structs.append(F.struct(F.when(usable, F.lit(lvl)).alias("level"),
-                                    *[(F.col(k) if k in ks else F.lit(None).cast(df.schema[k].dataType)).alias(f"_k_{k}")
-                                      for k in keys]))
+        for network, levels in CASH_PRICE_LEVELS.items():
+            for lvl, ks in levels.items():
+                usable = F.col("network") == network
+                for k in ks:
+                    usable = usable & F.col(k).isNotNull()
+                structs.append(F.struct(F.when(usable, F.lit(lvl)).alias("level"),
+                                        *[(F.col(k) if k in ks else F.lit(None).cast(df.schema[k].dataType)).alias(f"_k_{k}")
+                                          for k in keys]))
         out = df.select(*keep, F.explode(F.array(*structs)).alias("_l"))
         if drop_unusable:
             out = out.filter(F.col("_l.level").isNotNull())
@@ -664,22 +665,22 @@ def cash_price_accrual(claims: DataFrame, invoices: DataFrame, payments: DataFra
 
     ahead = per_claim.select("*", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("_ahead")).withColumn(
         "target", F.add_months("month", F.col("_ahead")))
-    pooled = (expand(ahead, ["target", "cash"], True)
-              .groupBy("level", "target", *[f"_k_{k}" for k in keys])
+    pooled = (expand(ahead, ["network", "target", "cash"], True)
+              .groupBy("network", "level", "target", *[f"_k_{k}" for k in keys])
               .agg(F.count("*").alias("claims"), F.sum("cash").alias("cash")))
-    targets = expand(fb.select("id", "month", *keys), ["id", "month", *keys], False)
+    targets = expand(fb.select("id", "month", "network", *keys), ["id", "month", "network", *keys], False)
     p = pooled.select(*[F.col(c).alias(f"p_{c}") for c in pooled.columns])
-    cond = (F.col("level").eqNullSafe(F.col("p_level")) & (F.col("month") == F.col("p_target")))
+    cond = (F.col("network") == F.col("p_network")) & (F.col("level") == F.col("p_level")) & (F.col("month") == F.col("p_target"))
     for k in keys:
         cond = cond & F.col(f"_k_{k}").eqNullSafe(F.col(f"p__k_{k}"))
     j = targets.join(p, cond, "left")
     pick = F.min_by(F.struct(F.col("level"), ratio(F.col("p_cash"), F.col("p_claims")).alias("mean")),
                     F.when(F.col("p_claims") >= min_count, F.col("level")))
-    out = j.groupBy("id", "month", *keys).agg(pick.alias("_p"))
-    mean = F.coalesce(F.col("_p.mean"), F.lit(default))
-    return out.select(F.col("id").alias("claim_id"), "month", *keys, F.col("_p.level").alias("level"),
-                      F.col("_p.mean").alias("mean_cash"),
-                      F.round(F.least(mean, F.lit(cap)), 2).cast(MONEY).alias("accrual"))
+    out = j.groupBy("id", "month", "network", *keys).agg(pick.alias("_p"))
+    mean = F.col("_p.mean")
+    price = F.when(F.col("network") == "OON", F.least(F.coalesce(mean, F.lit(default)), F.lit(cap))).otherwise(mean)
+    return out.select(F.col("id").alias("claim_id"), "month", "network", *keys, F.col("_p.level").alias("level"),
+                      mean.alias("mean_cash"), F.round(price, 2).cast(MONEY).alias("accrual"))
 
 
 def clinic_accrual_windows(invoices: DataFrame) -> DataFrame:
@@ -692,23 +693,18 @@ def consignment_revenue(orders: DataFrame, invoices: DataFrame, accrual_windows:
                         delinquent_windows: DataFrame | None = None) -> DataFrame:
     """Clinic-billed invoice items completed inside the clinic's accrual window and outside delinquency.
 
-    Windows are (clinic_id, start_date, end_date) half-open, null end open;
-    each side is collapsed to one small array per clinic and tested per item
-    (an interval semi-join and anti-join without a range join).
+    Windows are (clinic_id, start_date, end_date) half-open, null end open.
     """
     items = (invoices.filter(F.col("type") == "Physician")
              .join(orders.filter(F.col("status") == "completed")
                    .select(F.col("id").alias("order_id"), F.to_date("completed_on").alias("completed_date"), "product"),
                    "order_id")
              .select(F.col("id").alias("invoice_id"), "order_id", "clinic_id", "product", "completed_date", "amount"))
-    acc = windows_by_key(accrual_windows, ["clinic_id"]).withColumnRenamed("_windows", "_acc")
-    j, d = items.join(acc, "clinic_id", "left"), F.col("completed_date")
-    ok = in_any_window("_acc", d)
+    kept = within_intervals(items, accrual_windows, ["clinic_id"], "completed_date")
     if delinquent_windows is not None:
-        j = j.join(windows_by_key(delinquent_windows, ["clinic_id"]).withColumnRenamed("_windows", "_bad"), "clinic_id", "left")
-        ok = ok & ~in_any_window("_bad", d)
-    return j.filter(ok).select("invoice_id", "order_id", "clinic_id", "product", "completed_date",
-                               F.trunc("completed_date", "month").alias("month"), F.col("amount").alias("revenue"))
+        kept = within_intervals(kept, delinquent_windows, ["clinic_id"], "completed_date", inside=False)
+    return kept.select("invoice_id", "order_id", "clinic_id", "product", "completed_date",
+                       F.trunc("completed_date", "month").alias("month"), F.col("amount").alias("revenue"))
 
 
 # Overlapping rollup groups of booked revenue types, and the bill type whose orders they average over.
@@ -742,57 +738,45 @@ def booked_revenue_rollup(ledger: DataFrame, orders: DataFrame, groups=BOOKED_GR
     return j.select("product", "month", *groups.keys(), *means)
 
 
-def estimate_accrual(estimates: DataFrame, product_rates: dict[str, float], collection_rate: float = 0.55) -> DataFrame:
-    """Accrue from each order's current (latest) price estimate.
-
-    ``estimates``: (order_id, estimate_id, kind 'insured' or 'cash', product,
-    allowed, patient_share, list_price).  Insured: allowed - patient share +
-    patient share x collection rate.  Cash: list price x the product's rate.
-    """
-    current = latest_per_key(estimates, ["order_id"], ["estimate_id"])
-    from meridian.functions.dates import lookup
-    rate = lookup(product_rates, F.col("product")).cast("double")
-    insured = (F.col("allowed") - F.col("patient_share")).cast("double") + F.col("patient_share").cast("double") * collection_rate
-    accrual = F.when(F.col("kind") == "insured", insured).otherwise(F.col("list_price").cast("double") * rate)
-    return current.select("order_id", "estimate_id", "kind", "product", F.round(accrual, 2).cast(MONEY).alias("accrual"))
-
-
 def cash_basis_revenue(remittances: DataFrame, payments: DataFrame, invoices: DataFrame, orders: DataFrame,
-                       claims: DataFrame) -> DataFrame:
+                       networks: DataFrame) -> DataFrame:
     """The older cash method: revenue is cash when it arrives, per order, month and type.
 
-    Types: insurer cash (remittance claim lines of live batches), non-cash
-    remittances (method NON), card cash on patient invoices, and program
-    payments on clinic invoices, each program payment allocated over the
-    invoice's orders by invoice amount.  Canceled orders are dropped.
+    Orders whose largest-id claim is in network are accrued instead, so their
+    cash doesn't count.  Types: 'insurer_cash' and 'patient_cash' of orders out
+    of network, 'card' for the payments of self-pay patients, non-cash
+    remittances (method NON) of either network, and 'program', a clinic's
+    payment split to the cent over the orders of its invoice by their amounts.
+    Canceled orders are dropped.  ``networks`` is the network_status output.
     """
+    by_order = networks.groupBy("order_id").agg(F.max_by("network", "claim_id").alias("network"))
+    live = (orders.filter(F.col("status") != "canceled").select(F.col("id").alias("order_id"), "bill_type")
+            .join(by_order, "order_id", "left"))
     rem = (remittances.filter((F.col("line_type") == "claim") & F.col("duplicate_of").isNull())
-           .join(claims.select(F.col("id").alias("claim_id"), "order_id"), "claim_id")
+           .join(networks.select("claim_id", "order_id"), "claim_id")
            .select("order_id", F.trunc("recorded_on", "month").alias("month"),
                    F.when(F.col("method") == "NON", "non_cash_remittance").otherwise("insurer_cash").alias("revenue_type"),
                    F.col("paid").alias("amount")))
     inv = invoices.select(F.col("id").alias("invoice_id"), "order_id", F.col("type").alias("invoice_type"),
                           F.col("amount").alias("invoice_amount"), "number")
     pay = posted_payments(payments).filter(F.col("method") != "comp").join(inv, "invoice_id")
-    card = (pay.filter((F.col("invoice_type") == "Customer") & (F.col("method") == "cc"))
-            .select("order_id", F.trunc("paid_on", "month").alias("month"), F.lit("card").alias("revenue_type"),
-                    F.col("paid").alias("amount")))
+    patient = (pay.filter(F.col("invoice_type") == "Customer")
+               .select("order_id", F.trunc("paid_on", "month").alias("month"), F.lit("patient_cash").alias("revenue_type"),
+                       F.col("paid").alias("amount")))
     program_pay = (pay.filter(F.col("invoice_type") == "Physician")
-                   .groupBy("number", F.trunc("paid_on", "month").alias("month")).agg(F.sum("paid").alias("paid")))
-    lines = inv.filter(F.col("invoice_type") == "Physician").select("number", "order_id", "invoice_amount")
-    from meridian.operators.relational import allocate_pro_rata
-    amounts = program_pay.withColumn("_k", F.concat_ws("|", "number", F.col("month").cast("string")))
-    keyed_lines = lines.join(amounts.select("number", "month", "_k"), "number")
-    alloc = allocate_pro_rata(amounts.select("_k", "paid"), keyed_lines, "_k", "paid", "invoice_amount")
-    program = alloc.select("order_id", "month", F.lit("program").alias("revenue_type"), F.col("allocated").alias("amount"))
-    live = orders.filter(F.col("status") != "canceled").select(F.col("id").alias("order_id"))
-    out = rem.unionByName(card).unionByName(program.withColumn("amount", F.round("amount", 2))).join(live, "order_id")
-    return out.groupBy("order_id", "month", "revenue_type").agg(F.sum("amount").cast(MONEY).alias("amount"))
+                   .groupBy("number", F.trunc("paid_on", "month").alias("month")).agg(F.sum("paid").cast(MONEY).alias("_paid")))
+    lines = inv.filter(F.col("invoice_type") == "Physician").select("number", "order_id", "invoice_id", "invoice_amount")
+    program = (split_to_the_cent(lines.join(program_pay, "number"), ["number", "month"], "_paid", "invoice_amount", "invoice_id", "amount")
+               .select("order_id", "month", F.lit("program").alias("revenue_type"), "amount"))
+    kind = F.when((F.col("revenue_type") == "patient_cash") & (F.col("bill_type") == "self_pay"), "card").otherwise(F.col("revenue_type"))
+    counts = F.col("revenue_type").isin("card", "program", "non_cash_remittance") | (F.col("network") == "OON")
+    return (rem.unionByName(patient).unionByName(program).join(live, "order_id").withColumn("revenue_type", kind).filter(counts)
+            .groupBy("order_id", "month", "revenue_type").agg(F.sum("amount").cast(MONEY).alias("amount")))
 
 
 def run_cash_price_accrual(spark: SparkSession, folder: str) -> DataFrame:
     r = RevenueInputs(spark, folder)
-    return cash_price_accrual(r.claims, r.invoices, r.payments)
+    return cash_price_accrual(r.claims, network_status(r.claims, r.orders, r.contracts), r.invoices, r.payments)
 
 
 def run_booked_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -802,7 +786,7 @@ def run_booked_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_cash_basis_revenue(spark: SparkSession, folder: str) -> DataFrame:
     r = RevenueInputs(spark, folder)
-    return cash_basis_revenue(r.remittances, r.payments, r.invoices, r.orders, r.claims)
+    return cash_basis_revenue(r.remittances, r.payments, r.invoices, r.orders, network_status(r.claims, r.orders, r.contracts))
 
 
 def revenue_year_over_year(ledger: DataFrame) -> DataFrame:

@@ -62,7 +62,9 @@ def test_unified_payment_file_accounts_for_every_row(spark, data_dir):
     assert out.filter(F.col("source") == "insurer_payment").count() <= posted.filter(F.col("type") == "Insurer").count()
 
 
-def test_cash_price_accrual_respects_cap(spark, data_dir):
+def test_cash_price_accrual_follows_the_network(spark, data_dir):
     out = revenue.run_cash_price_accrual(spark, f"{data_dir}/sf0.01")
-    assert out.filter(F.col("accrual") > 349).count() == 0
-    assert out.filter(F.col("level").isNull() & (F.col("accrual") != 0)).count() == 0
+    outside, inside = out.filter(F.col("network") == "OON"), out.filter(F.col("network") == "INN")
+    assert outside.filter(F.col("accrual").isNull() | (F.col("accrual") > 349)).count() == 0
+    assert outside.filter(F.col("level").isNull() & (F.col("accrual") != 0)).count() == 0
+    assert inside.filter(F.col("level").isNull() != F.col("accrual").isNull()).count() == 0
