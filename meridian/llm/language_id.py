@@ -30,14 +30,30 @@ EVIDENCE = 60
 #: Pages that a prior from the next higher level is worth, and smoothing of what is learnt about declarations.
 PRIOR_PAGES, SMOOTHING = 5.0, 1.0
 
-_UNSEEN = re.compile(r"(?is)<(script|style|nav|aside|footer|head)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
+_TAG = re.compile(r"(?i)<(?:(script|style|nav|aside|footer|head)\b|(!--))?")
+#: What ends an element whose content isn't read, a comment, and any other tag.
+_END = {name: re.compile(rf"(?i)</{name}\s*>") for name in ("script", "style", "nav", "aside", "footer", "head")} | {"!--": re.compile("-->"), ">": re.compile(">")}
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
 
 
 def visible_text(html: str | None) -> str:
-    """The text of a page without markup, scripts and menus."""
-    return unescape(_UNSEEN.sub(" ", html or ""))
+    """The text of a page without markup, scripts and menus.
+
+    An end that doesn't occur any more is looked for once only, so a page with
+    very many unclosed tags takes no longer than any other of its length.
+    """
+    html, kept, look, parts, absent = html or "", 0, 0, [], set()
+    while tag := _TAG.search(html, look):
+        look = tag.end()
+        for end in ((tag[1] or tag[2] or ">").lower(), ">"):
+            if end not in absent:
+                if found := _END[end].search(html, look):
+                    parts.append(html[kept:tag.start()])
+                    kept = look = found.end()
+                    break
+                absent.add(end)
+    return unescape(" ".join([*parts, html[kept:]]))
 
 
 def _triples(texts: ta.Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -114,11 +130,11 @@ def identify_languages(pages: DataFrame, labelled: DataFrame, id_column: str = "
     address has the host null, whose pages share a prior too.  Equal
     probabilities go to the first language in alphabetic order.  Without any
     labelled text, ``lang`` and ``probability`` are null.  Repeated rows each
-    give a row.
+    give a row, an empty table none.  Very long pages are read whole.
     """
     langs, model = letter_models(labelled)
     host = F.lower(F.regexp_extract("url", r"(?i)^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    declared = F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]*?\slang\s*=\s*[\"']?([a-z]{2,3})\b", 1))
+    declared = F.lower(F.regexp_extract("html", r"(?i)<html\b[^<>]*?\slang\s*=\s*[\"']?([a-z]{2,3})\b", 1))
     if not langs:
         return pages.select(id_column, host.alias("host"), declared.alias("declared"), *[F.lit(None).cast(t).alias(c) for c, t in (("text_lang", "string"), ("lang", "string"), ("probability", "double"))])
 
