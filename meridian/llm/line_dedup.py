@@ -42,6 +42,13 @@ def line_hashes(texts: ta.Texts) -> tuple[ta.Spans, np.ndarray, np.ndarray]:
     return lines, ta.span_hashes(texts.lowered(), bodies), bodies.end > bodies.start
 
 
+def _among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which hashes are in a sorted array."""
+    if not len(known):
+        return np.zeros(len(hashes), bool)
+    return known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
+
+
 def _distinct_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts in ta.slices(batches):
         lines, hashes, some = line_hashes(texts)
@@ -90,17 +97,15 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     n_lines, n_pairs = counts.agg(F.count("*"), F.coalesce(F.sum("n_docs"), F.lit(0))).first()
     shards = max(1, -(-n_lines // SHARD_LINES))
 
-    head_rows = counts.filter((F.col("n_docs") * HEAD > n_pairs) & (F.col("n_docs") >= min_docs)).collect()
-    head_lines = np.array([r["line"] for r in head_rows], np.int64).view(np.uint64)
-    head = CountIndex.build(head_lines, np.array([r["n_docs"] for r in head_rows], np.int64)).to_bytes()
+    head_rows = counts.filter((F.col("n_docs") * HEAD > n_pairs) & (F.col("n_docs") >= min_docs)).select("line").collect()
+    head = np.sort(np.array([r["line"] for r in head_rows], np.int64).view(np.uint64))
 
     shard = F.pmod("line", F.lit(shards)).cast("int").alias("shard")
     arrays = counts.select(shard, "line", "n_docs").groupBy("shard").applyInPandas(_build_shard, "shard int, arrays binary")
-    in_head = CountIndex.from_bytes(head)
 
     def not_in_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(in_head.lookup(batch.column("line").to_numpy().view(np.uint64)) == 0))
+            yield batch.filter(pa.array(~_among(batch.column("line").to_numpy().view(np.uint64), head)))
 
     asked = found.mapInArrow(not_in_head, found.schema).select(shard, "text_key", "line")
     # written, so that the join below meets plain rows on both sides and Spark can split a text with many copies
@@ -112,7 +117,7 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     def rewrite(texts: ta.Texts) -> dict[str, object]:
         lines, hashes, some = line_hashes(texts)
         answers = texts.rows.column("frequent_lines").flatten().to_numpy().view(np.uint64)
-        dropped = some & (np.isin(hashes, answers) | (in_head.lookup(hashes) > 0))
+        dropped = some & (np.isin(hashes, answers) | _among(hashes, head))
         return {"n_lines": np.bincount(lines.text, minlength=len(texts)), "n_dropped": np.bincount(lines.text[dropped], minlength=len(texts)),
                 "kept_text": ta.keep_spans(texts, lines, ~dropped)}
 
