@@ -30,13 +30,13 @@ BLOCK_CHARS = 20_000_000
 
 @dataclass(frozen=True)
 class Leak:
-    """An item of at least ``min_chars`` characters leaks with up to ``edits`` changed characters per character."""
+    """An item leaks with up to ``edits`` changed characters per character; one below ``min_chars`` only unchanged and as whole words."""
 
     edits: float = 0.06
     min_chars: int = 25
 
     def budget(self, item: str) -> int:
-        return int(self.edits * len(item))
+        return int(self.edits * len(item)) if len(item) >= self.min_chars else 0
 
 
 def plain(text: str | None) -> str:
@@ -94,6 +94,8 @@ class Finder:
                 tried.add((k, start))
                 budget = self.leak.budget(item)
                 left, right = max(0, start - budget), start + len(item) + budget
+                if len(item) < self.leak.min_chars and (text[start - 1:start].strip() or text[last + 1:last + 2].strip()):
+                    continue  # part of a longer word
                 if text.startswith(item, max(0, start)):
                     found[k] = (0, start, start + len(item))
                     continue
@@ -123,14 +125,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak(), id_co
     Case, white space and ASCII punctuation don't count as edits.  ``start``
     and ``end`` are character positions in the document, of the closest match
     when an item occurs several times.  Null and empty texts have no leaks;
-    neither do items shorter than ``min_chars``.  Repeated documents each give
-    their rows; items repeated with one id give one row.  Empty tables give an
-    empty result.
+    neither do items without a word.  Very long texts are searched whole.
+    Repeated documents each give their rows; items repeated with one id give
+    one row.  Empty tables give an empty result.
 
     The benchmark is held in blocks of bounded size, with one pass over the
     documents for each, and the documents are never shuffled.
     """
-    items = benchmark.select("item_id", "text").filter(F.length("text") >= leak.min_chars).distinct()
+    items = benchmark.select("item_id", "text").filter("text is not null").distinct()
     total = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     blocks = max(1, -(-total // BLOCK_CHARS))
     id_field, item_field = docs.schema[id_column], benchmark.schema["item_id"]
@@ -138,7 +140,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak(), id_co
 
     def search(rows: list):
         ids = [r["item_id"] for r in rows]
-        texts = [(k, text) for k, r in enumerate(rows) if len(text := plain(r["text"])) >= leak.min_chars]
+        texts = [(k, text) for k, r in enumerate(rows) if (text := plain(r["text"]))]
 
         def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             finder = Finder(texts, leak)
