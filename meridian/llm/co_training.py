@@ -139,6 +139,21 @@ def _surest(models: dict[str, np.ndarray], scales: dict[str, np.ndarray], settin
     return work
 
 
+def _best(sure: DataFrame, n: int) -> pa.Table:
+    """The ``n`` surest rows in order, ties by ``tie``.
+
+    Only these two numbers are sorted over all rows; features are fetched for the chosen rows alone.
+    """
+    key, columns = F.struct((-F.col("sure")).alias("unsure"), F.col("tie")), ["label", "text_view", "page_view", "sure", "tie"]
+    last = sure.select(key.alias("key")).orderBy("key").limit(n).agg(F.max("key")).first()[0]
+    if last is None:
+        return sure.select(*columns).limit(0).toArrow().select(columns[:3])
+    edge = F.struct(F.lit(last["unsure"]).alias("unsure"), F.lit(last["tie"]).alias("tie"))
+    above = sure.filter(key < edge).select(*columns).toArrow()  # fewer than n
+    rest = sure.filter(key == edge).select(*columns).limit(n - len(above)).toArrow()
+    return pa.concat_tables([above, rest]).sort_by([("sure", "descending"), ("tie", "ascending")]).select(columns[:3])
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> DataFrame:
     """``(doc_id, text_score, page_score, quality, kept)`` for every document.
 
@@ -188,8 +203,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoT
         for teacher, pupil in (("text_view", "page_view"), ("page_view", "text_view")):
             lessons = [known.select(["label", "text_view", "page_view"])]
             for value in (0.0, 1.0):
-                taught = sure.filter((F.col("teacher") == teacher) & (F.col("label") == value)).orderBy(F.desc("sure"), "tie").limit(settings.taught)
-                lessons.append(taught.select("label", "text_view", "page_view").toArrow().cast(lessons[0].schema))
+                taught = _best(sure.filter((F.col("teacher") == teacher) & (F.col("label") == value)), settings.taught)
+                lessons.append(taught.cast(lessons[0].schema))
             models[pupil] = learn(pupil, pa.concat_tables(lessons))
 
     scores = lambda rows: np.column_stack([_scores(rows.column(view), models[view]) for view in ("text_view", "page_view")])
