@@ -6,7 +6,7 @@ import inspect
 import pytest
 
 MODULES = ["meridian.plans.collections", "meridian.plans.activity", "meridian.plans.history",
-           "meridian.plans.reconciliation", "meridian.plans.revenue", "meridian.plans.operations"]
+           "meridian.plans.reconciliation", "meridian.plans.revenue", "meridian.plans.operations", "meridian.plans.estimates"]
 WRITING = {"run_opportunity_snapshot"}
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
