@@ -8,10 +8,11 @@ played, and some are replayed.  The stream:
 2. drops replayed copies with ``dropDuplicatesWithinWatermark`` on
    ``round_id`` - the state keeps ids only while a copy can still arrive;
 3. in ``foreachBatch`` aggregates the batch to (market, player, day, game)
-   contributions stored under ``day=/batch=`` (rewriting a batch's own
+   contributions stored under ``month=/batch=`` (rewriting a batch's own
    partitions, so a replayed batch after a restart replaces rather than
-   adds), then rebuilds only the touched day partitions of the result
-   table from the contributions of those days.
+   adds), then rebuilds only the touched months of the result table from
+   their contributions.  Late rows touch some twelve days in any batch, and
+   months keep the number of files small when a backlog spans years.
 
 The checkpoint records source offsets and dedupe state, so a restart
 resumes without losing or double counting rows.
@@ -24,6 +25,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meridian.functions.dates import month_start
 from meridian.functions.money import MONEY, zsum
 from meridian.plans.activity import daily_game_stats
 from meridian.sources.tables import SCHEMAS
@@ -37,15 +39,16 @@ def _contributions(batch: DataFrame, zones) -> DataFrame:
     return daily_game_stats(batch, zones).select(*KEYS, *SUMS)
 
 
-def _rebuild_days(spark: SparkSession, root: str, days: list) -> None:
-    contrib = spark.read.parquet(f"{root}/contributions").filter(F.col("day").isin(days))
-    agg = contrib.groupBy(*KEYS).agg(F.sum("bets").cast("long").alias("bets"),
-                                     *[zsum(F.col(c)).alias(c) for c in SUMS if c != "bets"])
-    out = agg.select(*KEYS, "bets", "handle", "bonus_handle",
+def _rebuild_months(spark: SparkSession, root: str, months: list) -> None:
+    # A range of days to each task: the days of a month are summed side by side and written as a few files.
+    contrib = spark.read.parquet(f"{root}/contributions").filter(F.col("month").isin(months)).repartitionByRange("day")
+    agg = contrib.groupBy("month", *KEYS).agg(F.sum("bets").cast("long").alias("bets"),
+                                              *[zsum(F.col(c)).alias(c) for c in SUMS if c != "bets"])
+    out = agg.select("month", *KEYS, "bets", "handle", "bonus_handle",
                      (F.col("handle") - F.col("bonus_handle")).cast(MONEY).alias("real_handle"), "wins",
                      "adjustments", (F.col("handle") - F.col("wins") + F.col("adjustments")).cast(MONEY).alias("ggr"))
-    (out.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(f"{root}/daily_game_stats"))
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("month").parquet(f"{root}/daily_game_stats"))
 
 
 def start_daily_game_stats(spark: SparkSession, landing: str, root: str, checkpoint: str,
@@ -62,14 +65,15 @@ def start_daily_game_stats(spark: SparkSession, landing: str, root: str, checkpo
               .dropDuplicatesWithinWatermark(["round_id"]))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        contrib = _contributions(batch.drop("_event_time"), zones).withColumn("batch", F.lit(batch_id)).persist()
+        contrib = (_contributions(batch.drop("_event_time"), zones)
+                   .withColumns({"month": month_start(F.col("day")), "batch": F.lit(batch_id)}).persist())
         try:
-            days = [r[0] for r in contrib.select("day").distinct().collect()]
-            if not days:
+            months = [r[0] for r in contrib.select("month").distinct().collect()]
+            if not months:
                 return
-            (contrib.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("day", "batch").parquet(f"{root}/contributions"))
-            _rebuild_days(batch.sparkSession, root, days)
+            (contrib.repartitionByRange("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("month", "batch").parquet(f"{root}/contributions"))
+            _rebuild_months(batch.sparkSession, root, months)
         finally:
             contrib.unpersist()
 
