@@ -23,6 +23,7 @@ from meridian.functions.money import MONEY, zero, ratio, z, zsum
 from meridian.operators.relational import date_spine, dedupe_copies
 from meridian.sources.part_store import around_days, read_parts, refresh_changed
 from meridian.sources.tables import load
+from meridian.sources.writers import gather_stretches
 
 START = "2023-01-01"
 AS_OF = "2024-12-31"
@@ -61,12 +62,12 @@ def player_calendar(players: DataFrame, zones: Mapping[int, str] | None = None,
                     as_of=AS_OF) -> DataFrame:
     """One row per non-internal player per local day from the day before signup through ``as_of``.
 
-    The range is bounded below by ``start``; the expansion is a map-side
-    explode, so it never shuffles.
+    The range is bounded below by ``start``.  Rows come together by day for a
+    table partitioned by it, and are spread over their days only then.
     """
     b = calendar_bounds(players, zones, start, as_of)
-    return b.select("player_id", "market", F.explode(date_spine(F.col("from_day"), F.col("to_day"))).alias("day"),
-                    "status", "verified_date", "vip_level")
+    return gather_stretches(b, F.col("from_day"), F.col("to_day"), ["market", "player_id"]).select(
+        "player_id", "market", "day", "status", "verified_date", "vip_level")
 
 
 def market_day_spine(players: DataFrame, zones=None, start=START, as_of=AS_OF) -> DataFrame:
@@ -216,8 +217,8 @@ def player_day_fact(players: DataFrame, facts: DataFrame, zones=None, start=STAR
     ``facts`` has at most one row per player and day.  Each covers the days up
     to the player's next one, and the first also those before it; a player
     without facts has one stretch of empty days.  The stretches are joined to
-    the players and only then spread over their days, so calendar rows never
-    cross the network.  Activity outside a player's calendar is dropped.
+    the players and brought together by day, and only then spread over their
+    days, so calendar rows never cross the network.  Activity outside a player's calendar is dropped.
     """
     metrics = [*CASH_METRICS, *GAME_METRICS]
     # At most one row per player and day: a window holds no more rows than there are days.
@@ -227,7 +228,7 @@ def player_day_fact(players: DataFrame, facts: DataFrame, zones=None, start=STAR
     j = calendar_bounds(players, zones, start, as_of).join(stretches, ["market", "player_id"], "left")
     since = F.when(F.coalesce(F.col("_first"), F.lit(True)), F.col("from_day")).otherwise(F.greatest("_day", "from_day"))
     until = F.least(F.date_sub("_next", 1), F.col("to_day"))  # least skips a missing next day
-    cal = j.select("*", F.explode(date_spine(since, until)).alias("day"))
+    cal = gather_stretches(j, since, until, ["market", "player_id"])
     played = F.col("day") == F.col("_day")
     return cal.select("player_id", "market", "day", *_fact_columns(lambda c: F.when(played, F.col(c))),
                       F.coalesce((F.col("ftd_day") == F.col("day")).cast("int"), F.lit(0)).alias("ftd"))
@@ -646,7 +647,7 @@ def run_player_calendar(spark: SparkSession, folder: str) -> DataFrame:
     from meridian.sources.writers import write_and_read
     cal = player_calendar(load(spark, folder, "players"))
     return write_and_read(cal, f"{run_dir(spark, 'player_calendar')}/player_calendar", partition_by=["day"],
-                          sort_by=["market", "player_id"])
+                          sort_by=["market", "player_id"], gathered=True)
 
 
 def run_daily_acquisition(spark: SparkSession, folder: str) -> DataFrame:
@@ -676,7 +677,7 @@ def run_player_day_fact(spark: SparkSession, folder: str) -> DataFrame:
     g = GamingInputs(spark, folder)
     facts = g.facts()
     path = f"{run_dir(spark, 'player_day_fact')}/player_day_fact"
-    materialize(player_day_fact(g.players, facts), path, partition_by=["day"], sort_by=["market", "player_id"])
+    materialize(player_day_fact(g.players, facts), path, partition_by=["day"], sort_by=["market", "player_id"], gathered=True)
     rebuild_player_day_fact(g.players, facts, path, AS_OF)
     stored = spark.read.parquet(path)
     return stored.select(*FACT_COLUMNS)

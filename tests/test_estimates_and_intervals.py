@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.text import ignoring_case, like_any
 from meridian.operators.relational import interval_join, within_intervals
-from meridian.plans.activity import player_day_fact
+from meridian.plans.activity import player_calendar, player_day_fact
 from meridian.plans.estimates import estimate_accrual, estimate_accuracy, paid_share_before
 from meridian.plans.revenue import cash_basis_revenue, cash_price_accrual
 from meridian.plans.subscriptions import fulfillment_bookings
@@ -161,3 +161,15 @@ def test_days_between_facts_are_empty(spark):
     out = player_day_fact(players, facts, start="2024-01-01", as_of="2024-01-07").collect()
     rows = sorted((r["player_id"], r["day"].day, r["bets"]) for r in out)
     assert rows == sorted([(1, d, int(d in (4, 6))) for d in range(2, 8)] + [(2, d, 0) for d in range(2, 8)] + [(3, d, int(d == 2)) for d in range(2, 8)] * 2)
+
+
+def test_calendar_rows_of_a_day_are_together_before_they_are_stored(spark):
+    players = spark.range(40).select(
+        F.col("id").alias("player_id"), (F.col("id") % 2 + 1).cast("int").alias("market"),
+        F.expr("timestamp_ntz'2024-01-03 12:00:00' + make_dt_interval(int(id))").alias("signup_at"), F.lit("active").alias("status"),
+        F.lit(None).cast("timestamp_ntz").alias("first_deposit_at"), F.lit(None).cast("timestamp_ntz").alias("verified_at"),
+        F.lit(False).alias("internal"), F.lit(1).alias("vip_level")).repartition(4)
+    rows = player_calendar(players, start="2024-01-05", as_of="2024-02-01").withColumn("task", F.spark_partition_id()).collect()
+    want = {(p, date(2024, 1, 1) + timedelta(days=d)) for p in range(40) for d in range(max(4, p + 1), 32)}
+    assert len(rows) == len(want) and {(r.player_id, r.day) for r in rows} == want
+    assert all(len({r.task for r in rows if r.day == day}) == 1 for day in {r.day for r in rows})
