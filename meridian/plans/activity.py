@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from meridian.functions.dates import (DEFAULT_MARKET_ZONES, as_date, local_date, lookup, month_start,
                                       week_start)
 from meridian.functions.money import MONEY, zero, ratio, z, zsum
-from meridian.operators.relational import date_spine, dedupe_copies
+from meridian.operators.relational import date_spine, dealt, dedupe_copies, tasks_for
 from meridian.sources.part_store import around_days, read_parts, refresh_changed
 from meridian.sources.tables import load
 from meridian.sources.writers import gather_stretches
@@ -124,7 +124,7 @@ def player_tiers(players: DataFrame, as_of=AS_OF, change_date="2024-01-01",
 # ---------------------------------------------------------------- daily facts
 
 
-def counted_rounds(rounds: DataFrame, zones=None, dedupe: bool = True) -> DataFrame:
+def counted_rounds(rounds: DataFrame, zones=None, dedupe: bool = True, tasks: int | None = None) -> DataFrame:
     """Settled rounds (won, lost, push) with their local play day.
 
     Copies are identical rows, so the outcome filter runs before copy
@@ -132,18 +132,20 @@ def counted_rounds(rounds: DataFrame, zones=None, dedupe: bool = True) -> DataFr
     carries settled rounds.
     """
     r = rounds.filter(F.col("outcome").isin(*COUNTED_OUTCOMES))
-    r = dedupe_copies(r, ["round_id"]) if dedupe else r
+    r = dedupe_copies(r, ["round_id"], tasks) if dedupe else r
     return r.withColumn("day", local_date(F.col("played_at"), F.col("market"), _zones(zones)))
 
 
-def daily_game_stats(rounds: DataFrame, zones: Mapping[int, str] | None = None) -> DataFrame:
+def daily_game_stats(rounds: DataFrame, zones: Mapping[int, str] | None = None, tasks: int | None = None) -> DataFrame:
     """Bets, handle, wins, adjustments and GGR per player, local day and game type.
 
     Replayed copies are dropped first (a shuffle on round_id, which spreads
     evenly even when one player dominates); the grouping then combines each
     task's rows map-side before its own shuffle.  A push returns the stake.
+    Large tables are dealt to ``tasks`` tasks, by player and day for the grouping.
     """
-    r = counted_rounds(rounds, zones)
+    r = counted_rounds(rounds, zones, tasks=tasks)
+    r = dealt(r.select("market", "player_id", "day", "game_type", "outcome", "stake", "bonus_stake", "win", "adjustment"), ["market", "player_id", "day"], tasks)
     win = F.coalesce(F.col("win"), F.when(F.col("outcome") == "push", F.col("stake")), zero())
     out = r.groupBy("market", "player_id", "day", "game_type").agg(
         F.count("*").alias("bets"), zsum(F.col("stake")).alias("handle"),
@@ -166,17 +168,17 @@ def stored_daily_game_stats(spark: SparkSession, path: str) -> DataFrame:
     return read_parts(spark, path).drop("part")
 
 
-def daily_cash_flow(wallet: DataFrame, zones: Mapping[int, str] | None = None) -> DataFrame:
+def daily_cash_flow(wallet: DataFrame, zones: Mapping[int, str] | None = None, tasks: int | None = None) -> DataFrame:
     """Approved deposits, withdrawals and signed corrections per player and local day.
 
     Bank-transfer deposits are dated by their request, everything else by
     processing; rows without that timestamp are left out.
     """
-    w = dedupe_copies(wallet.filter(F.lower(F.trim(F.col("status"))) == "approved"), ["txn_id"])
+    w = dedupe_copies(wallet.filter(F.lower(F.trim(F.col("status"))) == "approved"), ["txn_id"], tasks)
     dating = F.when((F.col("type") == "deposit") & (F.col("method") == "bank_transfer"),
                     F.col("requested_at")).otherwise(F.col("processed_at"))
-    w = w.withColumn("day", local_date(dating, F.col("market"), _zones(zones))).filter(F.col("day").isNotNull())
-    t = F.col("type")
+    w = w.select("market", "player_id", "type", "amount", local_date(dating, F.col("market"), _zones(zones)).alias("day")).filter(F.col("day").isNotNull())
+    w, t = dealt(w, ["market", "player_id", "day"], tasks), F.col("type")
     return w.groupBy("market", "player_id", "day").agg(
         F.count(F.when(t == "deposit", True)).alias("deposits"),
         zsum(F.when(t == "deposit", F.col("amount"))).alias("deposit_amount"),
@@ -185,15 +187,18 @@ def daily_cash_flow(wallet: DataFrame, zones: Mapping[int, str] | None = None) -
         zsum(F.when(t == "correction", F.col("amount"))).alias("corrections"))
 
 
-def daily_facts(cash: DataFrame, games: DataFrame) -> DataFrame:
-    """Cash flow and game statistics (summed over game types) per player and day, zero-filled."""
+def daily_facts(cash: DataFrame, games: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Cash flow and game statistics (summed over game types) per player and day, zero-filled.
+
+    With ``tasks``, all days of a player are in one of so many tasks, ready to be joined to the players.
+    """
     zero_cash = {c: (F.lit(0).cast("long") if c in COUNT_METRICS else zero()) for c in CASH_METRICS}
     zero_game = {c: (F.lit(0).cast("long") if c in COUNT_METRICS else zero()) for c in GAME_METRICS}
     keys = ["market", "player_id", "day"]
     c = cash.select(*keys, *CASH_METRICS).withColumns(zero_game)
     g = games.select(*keys, *GAME_METRICS).withColumns(zero_cash)
     metrics = [*CASH_METRICS, *GAME_METRICS]
-    return c.unionByName(g).groupBy(*keys).agg(
+    return dealt(c.unionByName(g), ["market", "player_id"], tasks).groupBy(*keys).agg(
         *[(F.sum(m).cast("long") if m in COUNT_METRICS else zsum(F.col(m))).alias(m) for m in metrics])
 
 
@@ -609,16 +614,29 @@ def level_by_day(changes: DataFrame, as_of="2024-01-30") -> DataFrame:
 
 
 class GamingInputs:
-    def __init__(self, spark: SparkSession, folder: str):
+    """The gaming tables of one folder, dealt to as many tasks as they need, however large they are.
+
+    With ``since`` only the activity from that day on is read, and a day before it, as time zones shift it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, since=None):
         self.players = load(spark, folder, "players")
         self.rounds = load(spark, folder, "game_rounds")
         self.wallet = load(spark, folder, "wallet_transactions")
 
     def games(self) -> DataFrame:
-        return daily_game_stats(self.rounds)
+        return daily_game_stats(self.rounds, tasks=self.tasks)
+
+    def cash(self) -> DataFrame:
+        return daily_cash_flow(self.wallet, tasks=self.tasks)
 
     def facts(self) -> DataFrame:
-        return daily_facts(daily_cash_flow(self.wallet), self.games())
+        return daily_facts(self.cash(), self.games(), self.tasks)
+        self.tasks = tasks_for(self.rounds, self.wallet)
+        if since is not None:
+            recent = lambda stamp: F.col(stamp) >= F.date_sub(as_date(since), 1).cast("timestamp_ntz")
+            self.rounds = self.rounds.filter(recent("played_at"))
+            self.wallet = self.wallet.filter(recent("requested_at") | recent("processed_at"))
 
     def sparse(self) -> DataFrame:
         return calendar_facts(self.players, self.facts())
