@@ -310,7 +310,7 @@ def bonus_budget(kpis: DataFrame, target: float = 0.25, low: int = 5, high: int
 
 
 def active_users(cash: DataFrame, games: DataFrame, players: DataFrame, spine: DataFrame,
-                 zones=None, start=START, as_of=AS_OF) -> DataFrame:
+                 zones=None, start=START, as_of=AS_OF, tasks: int | None = None) -> DataFrame:
     """Distinct depositors, withdrawers, bettors and active players per month; player-days per game type.
 
     Cash and games are stacked as they are and counted together, so both are read once.
@@ -319,7 +319,8 @@ def active_users(cash: DataFrame, games: DataFrame, players: DataFrame, spine: D
     rows = (cash.select(*keys, (F.col("deposits") > 0).alias("d"), (F.col("withdrawals") > 0).alias("w"), no.alias("b"), none.alias("game_type"))
             .unionByName(games.select(*keys, no.alias("d"), no.alias("w"), (F.col("bets") > 0).alias("b"), "game_type")))
     bounds = calendar_bounds(players, zones, start, as_of).select("market", "player_id", "from_day", "to_day")
-    inside = (rows.join(bounds, ["market", "player_id"]).filter(F.col("day").between(F.col("from_day"), F.col("to_day")))
+    Large tables are dealt to ``tasks`` tasks by player.
+    inside = (dealt(rows, ["market", "player_id"], tasks).join(bounds, ["market", "player_id"]).filter(F.col("day").between(F.col("from_day"), F.col("to_day")))
               .withColumn("month", month_start(F.col("day"))))
     days = {f"{t}_days": F.when(F.col("game_type") == t, 1).otherwise(0) for t in GAME_TYPES}
     people = {"depositors": F.col("d"), "withdrawers": F.col("w"), "bettors": F.col("b"), "active": F.col("d") | F.col("b")}
@@ -716,7 +717,7 @@ def run_bonus_budget(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_active_users(spark: SparkSession, folder: str) -> DataFrame:
     g = GamingInputs(spark, folder)
-    return active_users(daily_cash_flow(g.wallet), g.games(), g.players, g.spine())
+    return active_users(g.cash(), g.games(), g.players, g.spine(), tasks=g.tasks)
 
 
 def run_selected_kpi(spark: SparkSession, folder: str, kpi: str = "handle") -> DataFrame:
