@@ -66,7 +66,7 @@ def player_calendar(players: DataFrame, zones: Mapping[int, str] | None = None,
     table partitioned by it, and are spread over their days only then.
     """
     b = calendar_bounds(players, zones, start, as_of)
-    return gather_stretches(b, F.col("from_day"), F.col("to_day"), ["market", "player_id"]).select(
+    return gather_stretches(b, F.col("from_day"), F.col("to_day"), ["market", "player_id"], start, as_of).select(
         "player_id", "market", "day", "status", "verified_date", "vip_level")
 
 
@@ -216,7 +216,8 @@ def _fact_columns(m) -> list[Column]:
 FACT_COLUMNS = ("player_id", "market", "day", *CASH_METRICS, *GAME_METRICS, "ngr", "net_deposits", "ftd")
 
 
-def player_day_fact(players: DataFrame, facts: DataFrame, zones=None, start=START, as_of=AS_OF) -> DataFrame:
+def player_day_fact(players: DataFrame, facts: DataFrame, zones=None, start=START, as_of=AS_OF,
+                    tasks: int | None = None) -> DataFrame:
     """Dense player-by-day fact table: every calendar row with its facts, zeros where none.
 
     ``facts`` has at most one row per player and day.  Each covers the days up
@@ -224,6 +225,7 @@ def player_day_fact(players: DataFrame, facts: DataFrame, zones=None, start=STAR
     without facts has one stretch of empty days.  The stretches are joined to
     the players and brought together by day, and only then spread over their
     days, so calendar rows never cross the network.  Activity outside a player's calendar is dropped.
+    More ``tasks`` than shuffle partitions share the rows of a day on large tables.
     """
     metrics = [*CASH_METRICS, *GAME_METRICS]
     # At most one row per player and day: a window holds no more rows than there are days.
@@ -233,9 +235,12 @@ def player_day_fact(players: DataFrame, facts: DataFrame, zones=None, start=STAR
     j = calendar_bounds(players, zones, start, as_of).join(stretches, ["market", "player_id"], "left")
     since = F.when(F.coalesce(F.col("_first"), F.lit(True)), F.col("from_day")).otherwise(F.greatest("_day", "from_day"))
     until = F.least(F.date_sub("_next", 1), F.col("to_day"))  # least skips a missing next day
-    cal = gather_stretches(j, since, until, ["market", "player_id"])
+    # Money is worked out once for each stretch, not for each of its days.
+    ready = j.select("market", "player_id", "from_day", "to_day", "ftd_day", "_day", "_next", "_first", *_fact_columns(F.col))
+    cal = gather_stretches(ready, since, until, ["market", "player_id"], start, as_of, tasks)
     played = F.col("day") == F.col("_day")
-    return cal.select("player_id", "market", "day", *_fact_columns(lambda c: F.when(played, F.col(c))),
+    empty = lambda c: F.lit(0).cast("long") if c in COUNT_METRICS else zero()
+    return cal.select("player_id", "market", "day", *[F.when(played, F.col(c)).otherwise(empty(c)).alias(c) for c in (*metrics, "ngr", "net_deposits")],
                       F.coalesce((F.col("ftd_day") == F.col("day")).cast("int"), F.lit(0)).alias("ftd"))
 
 
@@ -314,12 +319,12 @@ def active_users(cash: DataFrame, games: DataFrame, players: DataFrame, spine: D
     """Distinct depositors, withdrawers, bettors and active players per month; player-days per game type.
 
     Cash and games are stacked as they are and counted together, so both are read once.
+    Large tables are dealt to ``tasks`` tasks by player.
     """
     keys, no, none = ["market", "player_id", "day"], F.lit(False), F.lit(None).cast("string")
     rows = (cash.select(*keys, (F.col("deposits") > 0).alias("d"), (F.col("withdrawals") > 0).alias("w"), no.alias("b"), none.alias("game_type"))
             .unionByName(games.select(*keys, no.alias("d"), no.alias("w"), (F.col("bets") > 0).alias("b"), "game_type")))
     bounds = calendar_bounds(players, zones, start, as_of).select("market", "player_id", "from_day", "to_day")
-    Large tables are dealt to ``tasks`` tasks by player.
     inside = (dealt(rows, ["market", "player_id"], tasks).join(bounds, ["market", "player_id"]).filter(F.col("day").between(F.col("from_day"), F.col("to_day")))
               .withColumn("month", month_start(F.col("day"))))
     days = {f"{t}_days": F.when(F.col("game_type") == t, 1).otherwise(0) for t in GAME_TYPES}
@@ -624,6 +629,11 @@ class GamingInputs:
         self.players = load(spark, folder, "players")
         self.rounds = load(spark, folder, "game_rounds")
         self.wallet = load(spark, folder, "wallet_transactions")
+        self.tasks = tasks_for(self.rounds, self.wallet)
+        if since is not None:
+            recent = lambda stamp: F.col(stamp) >= F.date_sub(as_date(since), 1).cast("timestamp_ntz")
+            self.rounds = self.rounds.filter(recent("played_at"))
+            self.wallet = self.wallet.filter(recent("requested_at") | recent("processed_at"))
 
     def games(self) -> DataFrame:
         return daily_game_stats(self.rounds, tasks=self.tasks)
@@ -633,11 +643,6 @@ class GamingInputs:
 
     def facts(self) -> DataFrame:
         return daily_facts(self.cash(), self.games(), self.tasks)
-        self.tasks = tasks_for(self.rounds, self.wallet)
-        if since is not None:
-            recent = lambda stamp: F.col(stamp) >= F.date_sub(as_date(since), 1).cast("timestamp_ntz")
-            self.rounds = self.rounds.filter(recent("played_at"))
-            self.wallet = self.wallet.filter(recent("requested_at") | recent("processed_at"))
 
     def sparse(self) -> DataFrame:
         return calendar_facts(self.players, self.facts())
@@ -696,8 +701,8 @@ def run_player_day_fact(spark: SparkSession, folder: str) -> DataFrame:
     g = GamingInputs(spark, folder)
     facts = g.facts()
     path = f"{run_dir(spark, 'player_day_fact')}/player_day_fact"
-    materialize(player_day_fact(g.players, facts), path, partition_by=["day"], sort_by=["market", "player_id"], gathered=True)
-    rebuild_player_day_fact(g.players, facts, path, AS_OF)
+    materialize(player_day_fact(g.players, facts, tasks=g.tasks), path, partition_by=["day"], sort_by=["market", "player_id"], gathered=True)
+    rebuild_player_day_fact(g.players, GamingInputs(spark, folder, since=AS_OF).facts(), path, AS_OF)
     stored = spark.read.parquet(path)
     return stored.select(*FACT_COLUMNS)
 

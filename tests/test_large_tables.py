@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from meridian.operators import relational
 from meridian.plans import activity
+from meridian.sources.writers import gather_stretches, materialize
 
 
 def _gaming_tables(spark, folder):
@@ -32,3 +33,17 @@ def test_larger_gaming_tables_are_dealt_to_more_tasks(spark, tmp_path, monkeypat
     facts = activity.GamingInputs(spark, folder).facts()
     assert facts.rdd.getNumPartitions() == 69  # 6,900 rows
     assert [sorted(map(tuple, report(spark, folder).collect())) for report in reports] == few
+
+
+def test_days_are_stored_without_sorting_their_rows(spark, tmp_path):
+    people = spark.range(500).select((F.lit(499) - F.col("id")).alias("k"), F.lit(date(2024, 1, 3)).alias("a"), F.lit(date(2024, 2, 20)).alias("b"))
+    days = gather_stretches(people, F.col("a"), F.col("b"), ["k"], "2024-01-01", "2024-02-20").select("k", "day")
+    plan = days._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Sort ")  # printed from the last step to the first: sorted, then spread
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    materialize(days, f"{tmp_path}/days", partition_by=["day"], sort_by=["k"], gathered=True)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    stored = spark.read.parquet(f"{tmp_path}/days")
+    assert stored.count() == 500 * 49 and stored.distinct().count() == 500 * 49
+    one = spark.read.parquet(f"{tmp_path}/days/day=2024-01-31")
+    assert len(one.inputFiles()) == 1 and [r.k for r in one.collect()] == list(range(500))
