@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from meridian.operators import relational
-from meridian.plans import activity
+from meridian.plans import activity, reconciliation
 from meridian.sources.writers import gather_stretches, materialize
 
 
@@ -47,3 +47,14 @@ def test_days_are_stored_without_sorting_their_rows(spark, tmp_path):
     assert stored.count() == 500 * 49 and stored.distinct().count() == 500 * 49
     one = spark.read.parquet(f"{tmp_path}/days/day=2024-01-31")
     assert len(one.inputFiles()) == 1 and [r.k for r in one.collect()] == list(range(500))
+
+
+def test_crosswalk_pairs_are_not_sent_on(spark):
+    day = date(2024, 1, 5)
+    deposits = spark.createDataFrame([(f"L{n}", "lockbox", day, 10.0, 10.0) for n in (1, 2, 2)], "key string, source string, deposit_date date, amount double, counted_amount double")
+    batches = spark.createDataFrame([(n, "CHK", f"00{n % 2 + 7}", day, 10.0) for n in (1, 2, 3)], "batch_id long, method string, trace_number string, paid_date date, paid_total double")
+    crosswalk = spark.createDataFrame([("7", day), ("8", day), ("8", day)], "check_number string, xw_date date")
+    pairs = reconciliation.match_via_crosswalk(deposits, spark.createDataFrame([], "key string"), batches, crosswalk)
+    assert sorted((r.key, r.batch_id) for r in pairs.collect()) == [(k, b) for k in ("L1", "L2") for b in (1, 2, 3)]
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")  # nothing is grouped after the last join
